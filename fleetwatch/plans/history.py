@@ -38,13 +38,23 @@ class HistoryScores:
 
 
 def history_slices(
-    fleet: Fleet, as_of=DEFAULT_AS_OF, guard_seconds: int | None = None, cap: int | None = None, landed_by=None
+    fleet: Fleet,
+    as_of=DEFAULT_AS_OF,
+    guard_seconds: int | None = None,
+    cap: int | None = None,
+    landed_by=None,
+    only_slices: DataFrame | None = None,
 ) -> tuple:
-    """Deployment days, the expected set and the records of each expected stream-day."""
+    """Deployment days, the expected set and the records of each expected stream-day.
+
+    ``only_slices`` (refdes, method, stream, date) restricts scoring to those stream-days.
+    """
     guard = fleet.config.guard_seconds if guard_seconds is None else guard_seconds
     days = deployment_days(fleet.deployments, as_of)
     expected = expected_daily_parameters(fleet.science, days)
     stream_days = expected_stream_days(fleet.science, days)
+    if only_slices is not None:
+        stream_days = stream_days.join(only_slices, STREAM_KEY + ["date"], "left_semi")
     recs = fleet.records(landed_by=landed_by, dedupe=False)
     sliced = scoring.day_slices(recs, stream_days, guard).dropDuplicates(["record_id"])
     if cap is not None:
@@ -59,8 +69,9 @@ def history_scores(
     cap: int | None = None,
     landed_by=None,
     open_bounds: bool = False,
+    only_slices: DataFrame | None = None,
 ) -> HistoryScores:
-    days, expected, sliced = history_slices(fleet, as_of, guard_seconds, cap, landed_by)
+    days, expected, sliced = history_slices(fleet, as_of, guard_seconds, cap, landed_by, only_slices)
     checked = checked_observations(sliced, fleet.ranges, carry=["slice_date"], open_bounds=open_bounds,
                                    clocks=fleet.config.clock_fields)
     rates = scoring.pass_rates(checked, SLICE, modal_day=True, clocks=fleet.config.clock_fields)
@@ -68,8 +79,28 @@ def history_scores(
 
 
 def parameter_flags(scores: HistoryScores, threshold: float = 50.0, expected_only: bool = False) -> DataFrame:
-    passed = scoring.passing(scores.rates, PARAMETER_KEY + ["date"], threshold)
-    return availability.reconcile(scores.expected, passed, PARAMETER_KEY + ["date"], expected_only)
+    return flags_from_rates(scores.expected, scores.rates, threshold, expected_only)
+
+
+def flags_from_rates(expected: DataFrame, rates: DataFrame, threshold: float = 50.0, expected_only: bool = False):
+    """Daily parameter flags from the expected set and (stored or fresh) pass rates."""
+    passed = scoring.passing(rates, PARAMETER_KEY + ["date"], threshold)
+    return availability.reconcile(expected, passed, PARAMETER_KEY + ["date"], expected_only)
+
+
+def levels_from_flags(fleet: Fleet, flags: DataFrame) -> DataFrame:
+    levels = availability.all_levels(flags, extra=["date"], config=fleet.config)
+    return levels.select(
+        "level",
+        report_group("refdes", fleet.config.group_overrides).alias("report_group"),
+        "refdes",
+        "method_type",
+        "method",
+        "stream",
+        "parameter",
+        "date",
+        "value",
+    )
 
 
 def history_levels(fleet: Fleet, as_of=DEFAULT_AS_OF, expected_only: bool = False, scores: HistoryScores | None = None) -> DataFrame:
