@@ -28,20 +28,29 @@ def resumed_issues(current: DataFrame, previous: DataFrame, expected: DataFrame,
 def run_transitions(
     issues: DataFrame, expected: DataFrame, keys, n_runs: int, run_col: str = "run", expected_keys=None
 ) -> DataFrame:
-    """New and resumed issues for every consecutive pair of runs.
+    """New and resumed issues for every consecutive pair of runs, in one grouped pass.
 
-    ``issues`` holds the failing keys of each run (``run_col`` is the run index). Run
-    ``i`` is compared with run ``i - 1`` by shifting the earlier run forward, so one
-    anti join serves every pair; the first run only serves as a previous run.
+    ``issues`` holds the failing keys of each run (``run_col`` is the run index). Each
+    key is tagged as present in run ``i`` and, shifted by one, as present in the run
+    before ``i + 1``; one aggregation gives both flags per (run, key), and a join with
+    the expected keys tells whether a key that went away is still expected. Run 0
+    only serves as the previous run of run 1.
     """
     keys = list(keys)
     ek = list(expected_keys or keys)
-    cur = issues.select(run_col, *keys)
-    prev = issues.select((F.col(run_col) + 1).alias(run_col), *keys)
-    new = join_on(cur, prev, [run_col] + keys, "left_anti").where(F.col(run_col) > 0)
-    resumed = join_on(prev, cur, [run_col] + keys, "left_anti").where(F.col(run_col) < n_runs)
-    resumed = join_on(resumed, expected.select(*ek).distinct(), ek, "left_semi")
-    return new.withColumn("change", F.lit("new")).unionByName(resumed.withColumn("change", F.lit("resumed")))
+    cur = issues.select(run_col, *keys, F.lit(1).alias("_cur"), F.lit(0).alias("_prev"))
+    prev = issues.select((F.col(run_col) + 1).alias(run_col), *keys, F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
+    flags = (
+        cur.unionByName(prev.where(F.col(run_col) < n_runs))
+        .groupBy(run_col, *keys)
+        .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev"))
+    )
+    exp = expected.select(*ek).distinct().withColumn("_exp", F.lit(True))
+    flags = join_on(flags, exp, ek, "left")
+    new = (F.col("_cur") == 1) & (F.col("_prev") == 0) & (F.col(run_col) > 0)
+    resumed = (F.col("_cur") == 0) & (F.col("_prev") == 1) & F.coalesce(F.col("_exp"), F.lit(False))
+    change = F.when(new, F.lit("new")).when(resumed, F.lit("resumed"))
+    return flags.withColumn("change", change).where(F.col("change").isNotNull()).drop("_cur", "_prev", "_exp")
 
 
 def section(df: DataFrame, name: str) -> DataFrame:

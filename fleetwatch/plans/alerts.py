@@ -75,7 +75,7 @@ def science_runs(
 ) -> ScienceRuns:
     """Score the live science streams for ``n_runs`` daily runs starting at ``first_as_of``."""
     cfg = fleet.config
-    expected = expected_now_parameters(fleet.science, fleet.deployments, cfg)
+    expected = expected_now_parameters(fleet.science, fleet.deployments, cfg).persist()
     recs = windowed_records(fleet, first_as_of, n_runs, expected.select(*STREAM_KEY).distinct())
     if cap is not None:
         recs = scoring.cap_records(recs, [RUN] + STREAM_KEY, cap)
@@ -83,36 +83,45 @@ def science_runs(
     rates = scoring.pass_rates(checked, [RUN] + STREAM_KEY, modal_day=modal_day, clocks=cfg.clock_fields)
     passed = scoring.passing(rates, [RUN] + PARAMETER_KEY, cfg.threshold_percent)
     params = availability.reconcile(_runs(expected, n_runs), passed, [RUN] + PARAMETER_KEY)
-    params = params.withColumn("report_group", report_group("refdes", cfg.group_overrides))
-    streams = availability.stream_level(params, extra=[RUN, "report_group"])
-    missing = streams.where(F.col("value") == 0).drop("value")
+    # Every alert section is derived from these flags (one row per expected key and run),
+    # so they are computed once and kept; the record-level work is not repeated per section.
+    params = params.withColumn("report_group", report_group("refdes", cfg.group_overrides)).persist()
+    streams = availability.stream_level(params, extra=[RUN, "report_group"]).persist()
+    missing = streams.where(F.col("value") == 0).drop("value").persist()
     ranged_pairs = fleet.ranges.select("refdes", "parameter").distinct()
     failing = (
         params.where(F.col("value") == 0)
         .drop("value")
         .join(missing.select(RUN, *STREAM_KEY), [RUN] + STREAM_KEY, "left_anti")
         .join(ranged_pairs, ["refdes", "parameter"], "left_semi")
+        .persist()
     )
     return ScienceRuns(expected, recs, rates, params, streams, missing, failing, first_as_of, n_runs)
 
 
 def science_transitions(runs: ScienceRuns, require_pass: bool = False) -> DataFrame:
-    """New and resumed stream and parameter issues between consecutive runs."""
-    s = run_transitions(
-        runs.missing, runs.expected, STREAM_KEY + ["report_group"], runs.n_runs, expected_keys=STREAM_KEY
+    """New and resumed stream and parameter issues between consecutive runs.
+
+    Both levels go through one grouped comparison; the stream level has a null
+    parameter, which the key join matches null-safely.
+    """
+    null_param = F.lit(None).cast("string").alias("parameter")
+    issues_all = runs.missing.select(RUN, F.lit("stream").alias("level"), *STREAM_KEY, null_param,
+                                     "report_group").unionByName(
+        runs.failing.select(RUN, F.lit("parameter").alias("level"), *PARAMETER_KEY, "report_group")
     )
-    s = s.withColumn("level", F.lit("stream")).withColumn("parameter", F.lit(None).cast("string"))
-    p = run_transitions(
-        runs.failing, runs.expected, PARAMETER_KEY + ["report_group"], runs.n_runs, expected_keys=PARAMETER_KEY
+    expected = runs.expected.select(F.lit("stream").alias("level"), *STREAM_KEY, null_param).unionByName(
+        runs.expected.select(F.lit("parameter").alias("level"), *PARAMETER_KEY)
     )
+    keys = ["level"] + PARAMETER_KEY
+    ch = run_transitions(issues_all, expected, keys + ["report_group"], runs.n_runs, expected_keys=keys)
     if require_pass:
-        ok = runs.parameters.where(F.col("value") == 1).select(RUN, *PARAMETER_KEY)
-        p = p.where(F.col("change") == "new").unionByName(
-            join_on(p.where(F.col("change") == "resumed"), ok, [RUN] + PARAMETER_KEY, "left_semi")
-        )
-    p = p.withColumn("level", F.lit("parameter"))
+        ok = runs.parameters.where(F.col("value") == 1).select(RUN, *PARAMETER_KEY, F.lit(True).alias("_ok"))
+        ch = join_on(ch, ok, [RUN] + PARAMETER_KEY, "left").where(
+            (F.col("change") == "new") | (F.col("level") == "stream") | F.col("_ok").isNotNull()
+        ).drop("_ok")
     cols = [RUN, "change", "level", "refdes", "method", "stream", "parameter", "report_group"]
-    return s.select(*cols).unionByName(p.select(*cols))
+    return ch.select(*cols)
 
 
 def science_outages(fleet: Fleet, expected: DataFrame, as_of) -> DataFrame:
@@ -131,7 +140,7 @@ def at_run(df: DataFrame, run: int) -> DataFrame:
 def presence_runs(fleet: Fleet, expected: DataFrame, first_as_of, n_runs: int) -> DataFrame:
     """Heartbeats of the expected streams for each run."""
     recs = windowed_records(fleet, first_as_of, n_runs, expected.select(*STREAM_KEY).distinct())
-    return heartbeats(_runs(expected, n_runs), recs, extra=[RUN])
+    return heartbeats(_runs(expected, n_runs), recs, extra=[RUN]).persist()
 
 
 def engineering_expected(fleet: Fleet) -> DataFrame:

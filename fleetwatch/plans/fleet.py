@@ -29,21 +29,24 @@ class Fleet:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
+    # The clean metadata tables grow with the number of instruments, not with records,
+    # and every plan uses them several times; they are kept after their first use.
+
     @cached_property
     def science(self) -> DataFrame:
-        return metadata.science_catalog(self.tables.science_catalog)
+        return metadata.science_catalog(self.tables.science_catalog).persist()
 
     @cached_property
     def streams(self) -> DataFrame:
-        return metadata.stream_catalog(self.tables.stream_catalog)
+        return metadata.stream_catalog(self.tables.stream_catalog).persist()
 
     @cached_property
     def ranges(self) -> DataFrame:
-        return metadata.global_ranges(self.tables.qc_settings)
+        return metadata.global_ranges(self.tables.qc_settings).persist()
 
     @cached_property
     def deployments(self) -> DataFrame:
-        return metadata.deployments(self.tables.deployments)
+        return metadata.deployments(self.tables.deployments).persist()
 
     def watch_list(self, method: str = "streamed") -> DataFrame:
         return metadata.watch_list(self.tables.watch_list, method)

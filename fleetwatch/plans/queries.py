@@ -402,19 +402,24 @@ def resumed_issues_require_pass(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def science_digest(f: Fleet, runs, as_of) -> DataFrame:
-    """The science digest of the last run in ``runs`` (which must hold two runs)."""
-    ch = alerts.at_run(alerts.science_transitions(runs), 1)
-    today = 1
-    missing, covered = _triage(f, runs, as_of, run=today)
-    covered_g = alerts.science_outages(f, runs.expected, as_of).select("refdes", "report_group")
-    tri = notes.triage(missing, covered)
+    """The science digest of the last run in ``runs`` (which must hold two runs).
+
+    The run comparison and the triage are small tables kept after their first use; every
+    section is a filter over one of them.
+    """
+    today = runs.n_runs - 1
+    ch = alerts.at_run(alerts.science_transitions(runs), today).persist()
+    missing = alerts.at_run(runs.missing, today).select(*STREAM_KEY, "report_group")
+    covered = alerts.science_outages(f, runs.expected, as_of).select("refdes", "report_group").persist()
+    tri = notes.triage(missing, covered.select("refdes")).persist()
+    new, resumed = F.col("change") == "new", F.col("change") == "resumed"
+    stream, param = F.col("level") == "stream", F.col("level") == "parameter"
     sect = [
-        issues.section(ch.where((F.col("change") == "new") & (F.col("level") == "stream")), "stream_new"),
-        issues.section(notes.stale(covered_g, missing), "stale_annotation"),
-        issues.section(ch.where((F.col("change") == "new") & (F.col("level") == "parameter")), "parameter_new"),
-        issues.section(ch.where((F.col("change") == "resumed") & (F.col("level") == "stream")), "stream_resumed"),
-        issues.section(ch.where((F.col("change") == "resumed") & (F.col("level") == "parameter")),
-                       "parameter_resumed"),
+        issues.section(ch.where(new & stream), "stream_new"),
+        issues.section(notes.stale(covered, missing), "stale_annotation"),
+        issues.section(ch.where(new & param), "parameter_new"),
+        issues.section(ch.where(resumed & stream), "stream_resumed"),
+        issues.section(ch.where(resumed & param), "parameter_resumed"),
         issues.section(tri.where(~F.col("annotated")), "missing_unannotated"),
         issues.section(tri.where(F.col("annotated")), "missing_annotated"),
         issues.section(alerts.at_run(runs.failing, today), "parameter_failing"),

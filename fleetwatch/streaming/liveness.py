@@ -143,7 +143,7 @@ def _liveness_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
         yield frame[["refdes", "method", "stream", "status", "at_ts"]]
 
 
-def liveness_stream(events: DataFrame, delay: str = "13 days") -> DataFrame:
+def liveness_stream(events: DataFrame, delay: str = "14 days") -> DataFrame:
     """Stateful liveness over a stream of events (records and ticks) of expected keys.
 
     ``events`` has the stream key, ``event_ts`` and ``kind`` ('record', 'start' or
@@ -169,7 +169,7 @@ def start_liveness(
     end,
     out_path: str,
     checkpoint_path: str,
-    delay: str = "13 days",
+    delay: str = "14 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
