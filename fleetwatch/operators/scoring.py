@@ -159,33 +159,56 @@ def sample_points(counts: DataFrame, slice_cols, clocks=CLOCK_FIELDS) -> DataFra
     return per_clock.select(*slice_cols, clock.alias("clock"), n_points.cast("bigint").alias("n_points"))
 
 
+def _clock_points(slice_window, clocks):
+    """Per row, the slice's marker count of the last listed clock present (0 if none)."""
+    per_clock = [
+        F.sum(F.when(F.col("is_clock") & (F.col("parameter") == c), F.col("n_rows"))).over(slice_window)
+        for c in clocks
+    ]
+    return F.coalesce(*reversed(per_clock), F.lit(0).cast("bigint")).cast("bigint")
+
+
 def pass_rates(checked: DataFrame, slice_cols, modal_day: bool = True, clocks=CLOCK_FIELDS) -> DataFrame:
     """Pass rate per slice and parameter.
 
     With ``modal_day`` only the rows on the slice's modal date are scored and ``date`` is
     that date; otherwise every row of the slice counts. ``n_points`` is shared by all
     parameters of a slice; ``percent`` is null when it is 0.
+
+    The checked rows are reduced once to counts per (slice, date, parameter) with
+    partial aggregation; those few count rows are then placed by slice, so the modal
+    date, the sample count and the final sums all run in the same partitions through
+    window functions, with no second pass over the observations and no further joins.
     """
     slice_cols = list(slice_cols)
-    counts = slice_counts(checked, slice_cols, by_date=True)
+    counts = slice_counts(checked, slice_cols, by_date=True).repartition(*slice_cols)
+    w_slice = Window.partitionBy(*slice_cols)
     if modal_day:
-        modal = modal_days(counts, slice_cols).select(*slice_cols, "modal_date")
-        kept = join_on(counts, modal, slice_cols).where(F.col("obs_date") == F.col("modal_date"))
-        kept = kept.withColumnRenamed("modal_date", "date").drop("obs_date")
+        w_day = Window.partitionBy(*slice_cols, "obs_date")
+        day_rank = F.struct(F.sum("n_rows").over(w_day).alias("n"), (-F.unix_date("obs_date")).alias("neg_day"))
+        kept = (
+            counts.withColumn("_day_rank", day_rank)
+            .withColumn("_best", F.max("_day_rank").over(w_slice))
+            .where(F.col("_day_rank") == F.col("_best"))
+            .withColumnRenamed("obs_date", "date")
+            .drop("_day_rank", "_best")
+        )
         extra = ["date"]
     else:
         kept = counts.groupBy(*slice_cols, "parameter", "is_clock").agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_pass").alias("n_pass")
         )
         extra = []
-    points = sample_points(kept, slice_cols, clocks).select(*slice_cols, "n_points")
-    rates = kept.groupBy(*slice_cols, *extra, "parameter").agg(F.sum("n_pass").alias("n_pass"))
-    return join_on(rates, points, slice_cols, "left").select(
+    pointed = kept.withColumn("n_points", _clock_points(w_slice, clocks))
+    rates = pointed.groupBy(*slice_cols, *extra, "parameter").agg(
+        F.sum("n_pass").cast("bigint").alias("n_pass"), F.max("n_points").alias("n_points")
+    )
+    return rates.select(
         *slice_cols,
         "parameter",
         *extra,
-        F.col("n_pass").cast("bigint").alias("n_pass"),
-        F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"),
+        "n_pass",
+        "n_points",
         F.when(F.col("n_points") > 0, F.lit(100.0) * F.col("n_pass") / F.col("n_points")).alias("percent"),
     )
 
