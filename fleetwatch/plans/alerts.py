@@ -8,7 +8,7 @@ previous run" is two runs; a backfill is many.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from fleetwatch.operators.issues import run_transitions
 from fleetwatch.operators.observations import checked_observations
 from fleetwatch.operators.presence import heartbeats
 from fleetwatch.plans.fleet import Fleet
+from fleetwatch.session import settled
 
 STREAM_KEY = ["refdes", "method", "stream"]
 PARAMETER_KEY = STREAM_KEY + ["parameter"]
@@ -45,21 +46,47 @@ def _runs(df: DataFrame, n_runs: int) -> DataFrame:
 # ---------------------------------------------------------------- science
 
 
-@dataclass
 class ScienceRuns:
-    expected: DataFrame
-    records: DataFrame
-    rates: DataFrame
-    parameters: DataFrame
-    streams: DataFrame
-    missing: DataFrame
-    failing: DataFrame
-    first_as_of: object
-    n_runs: int
+    """The scored science runs. Records, pass rates and the per-key flags are built on
+    first use; the flags are small (one row per expected key and run) and every alert
+    section derives from them, so they are written once to the checkpoint folder."""
+
+    def __init__(self, fleet: Fleet, expected: DataFrame, records: DataFrame, rates: DataFrame,
+                 first_as_of, n_runs: int):
+        self.fleet = fleet
+        self.expected = expected
+        self.records = records
+        self.rates = rates
+        self.first_as_of = first_as_of
+        self.n_runs = n_runs
+
+    @cached_property
+    def parameters(self) -> DataFrame:
+        cfg = self.fleet.config
+        passed = scoring.passing(self.rates, [RUN] + PARAMETER_KEY, cfg.threshold_percent)
+        params = availability.reconcile(_runs(self.expected, self.n_runs), passed, [RUN] + PARAMETER_KEY)
+        return settled(params.withColumn("report_group", report_group("refdes", cfg.group_overrides)))
+
+    @cached_property
+    def streams(self) -> DataFrame:
+        return settled(availability.stream_level(self.parameters, extra=[RUN, "report_group"]))
+
+    @property
+    def missing(self) -> DataFrame:
+        return self.streams.where(F.col("value") == 0).drop("value")
+
+    @property
+    def failing(self) -> DataFrame:
+        ranged_pairs = self.fleet.ranges.select("refdes", "parameter").distinct()
+        return (
+            self.parameters.where(F.col("value") == 0)
+            .drop("value")
+            .join(self.missing.select(RUN, *STREAM_KEY), [RUN] + STREAM_KEY, "left_anti")
+            .join(ranged_pairs, ["refdes", "parameter"], "left_semi")
+        )
 
     def methods(self, config) -> DataFrame:
-        m = availability.method_level(self.streams, extra=[RUN, "report_group"], config=config)
-        return m
+        return availability.method_level(self.streams, extra=[RUN, "report_group"], config=config)
 
     def instruments(self, config) -> DataFrame:
         return availability.instrument_level(self.methods(config), extra=[RUN, "report_group"])
@@ -75,28 +102,13 @@ def science_runs(
 ) -> ScienceRuns:
     """Score the live science streams for ``n_runs`` daily runs starting at ``first_as_of``."""
     cfg = fleet.config
-    expected = expected_now_parameters(fleet.science, fleet.deployments, cfg).persist()
+    expected = expected_now_parameters(fleet.science, fleet.deployments, cfg)
     recs = windowed_records(fleet, first_as_of, n_runs, expected.select(*STREAM_KEY).distinct())
     if cap is not None:
         recs = scoring.cap_records(recs, [RUN] + STREAM_KEY, cap)
     checked = checked_observations(recs, fleet.ranges, carry=[RUN], open_bounds=open_bounds, clocks=cfg.clock_fields)
     rates = scoring.pass_rates(checked, [RUN] + STREAM_KEY, modal_day=modal_day, clocks=cfg.clock_fields)
-    passed = scoring.passing(rates, [RUN] + PARAMETER_KEY, cfg.threshold_percent)
-    params = availability.reconcile(_runs(expected, n_runs), passed, [RUN] + PARAMETER_KEY)
-    # Every alert section is derived from these flags (one row per expected key and run),
-    # so they are computed once and kept; the record-level work is not repeated per section.
-    params = params.withColumn("report_group", report_group("refdes", cfg.group_overrides)).persist()
-    streams = availability.stream_level(params, extra=[RUN, "report_group"]).persist()
-    missing = streams.where(F.col("value") == 0).drop("value").persist()
-    ranged_pairs = fleet.ranges.select("refdes", "parameter").distinct()
-    failing = (
-        params.where(F.col("value") == 0)
-        .drop("value")
-        .join(missing.select(RUN, *STREAM_KEY), [RUN] + STREAM_KEY, "left_anti")
-        .join(ranged_pairs, ["refdes", "parameter"], "left_semi")
-        .persist()
-    )
-    return ScienceRuns(expected, recs, rates, params, streams, missing, failing, first_as_of, n_runs)
+    return ScienceRuns(fleet, expected, recs, rates, first_as_of, n_runs)
 
 
 def science_transitions(runs: ScienceRuns, require_pass: bool = False) -> DataFrame:
@@ -140,7 +152,7 @@ def at_run(df: DataFrame, run: int) -> DataFrame:
 def presence_runs(fleet: Fleet, expected: DataFrame, first_as_of, n_runs: int) -> DataFrame:
     """Heartbeats of the expected streams for each run."""
     recs = windowed_records(fleet, first_as_of, n_runs, expected.select(*STREAM_KEY).distinct())
-    return heartbeats(_runs(expected, n_runs), recs, extra=[RUN]).persist()
+    return settled(heartbeats(_runs(expected, n_runs), recs, extra=[RUN]))
 
 
 def engineering_expected(fleet: Fleet) -> DataFrame:

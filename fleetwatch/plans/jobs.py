@@ -17,6 +17,7 @@ from fleetwatch.operators.expected import expected_daily_parameters, expected_st
 from fleetwatch.plans import alerts, history
 from fleetwatch.plans import queries as q
 from fleetwatch.plans.fleet import Fleet
+from fleetwatch.session import settled
 from fleetwatch.sinks import snapshots, tables
 from fleetwatch.sinks.paths import default_output
 from fleetwatch.sources import metadata
@@ -176,9 +177,8 @@ def science_alert_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     fleet = Fleet.at(spark, base_dir)
     runs = alerts.science_runs(fleet, shift(as_of, hours=-24), 2)
     run_date = to_utc(as_of).date()
-    runs.parameters = runs.parameters.persist()
     snapshots.write_snapshot(_issue_levels(runs, fleet, 1), f"{out}/snapshots", run_date)
-    dig = q.science_digest(fleet, runs, as_of).persist()
+    dig = settled(q.science_digest(fleet, runs, as_of))
     _write_status(issues.alert_status(dig, runs.expected), out, run_date)
     dig.write.mode("overwrite").parquet(f"{out}/digest/run_date={run_date.isoformat()}")
     return spark.read.parquet(f"{out}/digest/run_date={run_date.isoformat()}")
@@ -190,11 +190,11 @@ def engineering_alert_run(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = _out(spark, out_dir, "engineering-alert")
     fleet = Fleet.at(spark, base_dir)
     expected = alerts.engineering_expected(fleet)
-    beats = alerts.presence_runs(fleet, expected, shift(as_of, hours=-24), 2).persist()
+    beats = alerts.presence_runs(fleet, expected, shift(as_of, hours=-24), 2)
     run_date = to_utc(as_of).date()
     missing = alerts.at_run(beats, 1).where(~F.col("alive")).select(F.lit("stream").alias("level"), *STREAM_KEY)
     snapshots.write_snapshot(missing, f"{out}/snapshots", run_date)
-    dig = q.engineering_digest(fleet, expected, beats, as_of).persist()
+    dig = settled(q.engineering_digest(fleet, expected, beats, as_of))
     _write_status(issues.alert_status(dig, expected), out, run_date)
     dig.write.mode("overwrite").parquet(f"{out}/digest/run_date={run_date.isoformat()}")
     return spark.read.parquet(f"{out}/digest/run_date={run_date.isoformat()}")
@@ -206,7 +206,7 @@ def platform_alert_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "platform-alert")
     fleet = Fleet.at(spark, base_dir)
     expected = alerts.watched_expected(fleet, group)
-    beats = alerts.presence_runs(fleet, expected, shift(as_of, hours=-24), 2).persist()
+    beats = alerts.presence_runs(fleet, expected, shift(as_of, hours=-24), 2)
     run_date = to_utc(as_of).date()
     missing = alerts.at_run(beats, 1).where(~F.col("alive")).select(F.lit("stream").alias("level"), *STREAM_KEY)
     snapshots.write_snapshot(missing, f"{out}/snapshots", run_date)

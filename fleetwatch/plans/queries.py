@@ -32,6 +32,7 @@ from fleetwatch.operators.observations import vector_readings as _vector_reading
 from fleetwatch.operators.presence import total_outage
 from fleetwatch.plans import alerts, history
 from fleetwatch.plans.fleet import Fleet
+from fleetwatch.session import settled
 from fleetwatch.sources import metadata
 from fleetwatch.sources.records import accepted_records, clock_column, rejected_records
 
@@ -408,10 +409,10 @@ def science_digest(f: Fleet, runs, as_of) -> DataFrame:
     section is a filter over one of them.
     """
     today = runs.n_runs - 1
-    ch = alerts.at_run(alerts.science_transitions(runs), today).persist()
+    ch = settled(alerts.at_run(alerts.science_transitions(runs), today))
     missing = alerts.at_run(runs.missing, today).select(*STREAM_KEY, "report_group")
-    covered = alerts.science_outages(f, runs.expected, as_of).select("refdes", "report_group").persist()
-    tri = notes.triage(missing, covered.select("refdes")).persist()
+    covered = settled(alerts.science_outages(f, runs.expected, as_of).select("refdes", "report_group"))
+    tri = settled(notes.triage(missing, covered.select("refdes")))
     new, resumed = F.col("change") == "new", F.col("change") == "resumed"
     stream, param = F.col("level") == "stream", F.col("level") == "parameter"
     sect = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC day boundaries and adaptive execution, which also
 # decides at run time which join sides are small enough to broadcast.
@@ -41,3 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Write a small derived table (bounded by the expected key set, not by records) to the
+    shared checkpoint folder and continue from the written copy.
+
+    The alert plans reuse such tables in many sections; continuing from the written copy
+    keeps each section's plan short, and a lost executor re-reads the copy instead of
+    recomputing it from the fact table.
+    """
+    return df.checkpoint(eager=True)
