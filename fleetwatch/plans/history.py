@@ -123,19 +123,12 @@ def history_levels(fleet: Fleet, as_of=DEFAULT_AS_OF, expected_only: bool = Fals
 
 def monthly_availability(fleet: Fleet, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Available and expected days per month at parameter, stream and instrument level,
-    over the expected set only."""
+    over the expected set only.
+
+    The daily levels come from one grouping-sets pass over the parameter flags, and one
+    aggregation turns all three levels into months.
+    """
     flags = parameter_flags(history_scores(fleet, as_of), fleet.config.threshold_percent, expected_only=True)
-    streams = availability.stream_level(flags, extra=["date"])
-    instruments = availability.instrument_level(
-        availability.method_level(streams, extra=["date"], config=fleet.config), extra=["date"]
-    )
-    out = []
-    for level, df, keys in (
-        ("parameter", flags, PARAMETER_KEY),
-        ("stream", streams, STREAM_KEY),
-        ("instrument", instruments, ["refdes"]),
-    ):
-        m = availability.monthly(df, keys)
-        cols = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in PARAMETER_KEY]
-        out.append(m.select(F.lit(level).alias("level"), *cols, "month", "available_days", "expected_days", "ratio"))
-    return out[0].unionByName(out[1]).unionByName(out[2])
+    levels = availability.all_levels(flags, extra=["date"], config=fleet.config).where(F.col("level") != "method")
+    months = availability.monthly(levels, ["level"] + PARAMETER_KEY)
+    return months.select("level", *PARAMETER_KEY, "month", "available_days", "expected_days", "ratio")
