@@ -78,16 +78,17 @@ def silences(expected: DataFrame, records: DataFrame, start, end, bucket_seconds
 # ---------------------------------------------------------------- streaming form
 
 
-def _transitions(key, state_tuple, times_us, watermark_us, close_us):
+def _transitions(key, state_tuple, spans, watermark_us, close_us):
+    """Advance one stream's state over new per-minute (min, max) record-time spans."""
     last_us, started, down, closed_us, pend_min, pend_max = state_tuple
     buckets = {}
-    for lo, hi in zip(pend_min, pend_max):
+    for lo, hi in list(zip(pend_min, pend_max)) + list(spans):
         b = lo // MINUTE_US
-        buckets[b] = (min(lo, buckets.get(b, (lo, hi))[0]), max(hi, buckets.get(b, (lo, hi))[1]))
-    for t in times_us:
-        b = t // MINUTE_US
-        lo, hi = buckets.get(b, (t, t))
-        buckets[b] = (min(lo, t), max(hi, t))
+        if b in buckets:
+            blo, bhi = buckets[b]
+            buckets[b] = (min(blo, lo), max(bhi, hi))
+        else:
+            buckets[b] = (lo, hi)
     horizon = watermark_us if close_us is None else max(watermark_us, close_us)
     out = []
     for b in sorted(buckets):
@@ -120,20 +121,25 @@ def _liveness_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
         st = (st[0], st[1], st[2], st[3], list(st[4] or []), list(st[5] or []))
     else:
         st = (None, False, False, None, [], [])
-    times, close_us = [], None
+    spans, close_us = [], None
     if not state.hasTimedOut:
         for pdf in pdfs:
+            # Each Arrow batch is reduced to per-minute (min, max) record times with
+            # vectorized pandas, so a busy stream costs one row per minute, not per record.
             us = pd.to_datetime(pdf["event_ts"], utc=True).astype("int64") // 1000
-            for kind, t in zip(pdf["kind"], us):
-                if kind == "start":
-                    if st[0] is None:
-                        st = (int(t), True, st[2], st[3], st[4], st[5])
-                elif kind == "end":
-                    close_us = int(t)
-                else:
-                    times.append(int(t))
+            kind = pdf["kind"].to_numpy()
+            starts = us[kind == "start"]
+            if len(starts) and st[0] is None:
+                st = (int(starts.iloc[0]), True, st[2], st[3], st[4], st[5])
+            ends = us[kind == "end"]
+            if len(ends):
+                close_us = int(ends.iloc[-1])
+            rec = us[(kind != "start") & (kind != "end")]
+            if len(rec):
+                per_minute = rec.groupby(rec // MINUTE_US).agg(["min", "max"])
+                spans.extend(zip(per_minute["min"].astype("int64").tolist(), per_minute["max"].astype("int64").tolist()))
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    out, new_state = _transitions(key, st, sorted(times), watermark_us, close_us)
+    out, new_state = _transitions(key, st, spans, watermark_us, close_us)
     state.update(new_state)
     if new_state[0] is not None and not new_state[2]:
         state.setTimeoutTimestamp(max((new_state[0] + DAY_US) // 1000, state.getCurrentWatermarkMs() + 1))
