@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job needs: UTC day boundaries and adaptive execution, which also
-# decides at run time which join sides are small enough to broadcast.
+# Settings every job needs: UTC day boundaries and adaptive execution. Joins broadcast a
+# side only when its measured size is under the threshold below (the catalogs, ranges,
+# expected stream sets and notes are bounded by the number of instruments, a few MB);
+# anything larger is shuffled, and adaptive execution splits skewed partitions such as
+# the records of a hot instrument.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
