@@ -29,6 +29,16 @@ def test_lookback_filters_reach_the_scan(spark, sf0001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    text = plan_text(q.stream_heartbeats(spark, sf0001))
+    from fleetwatch.config import DEFAULT_AS_OF
+    from fleetwatch.functions.columns import shift
+    from fleetwatch.operators.presence import heartbeats
+    from fleetwatch.plans import alerts
+    from fleetwatch.plans.fleet import Fleet
+
+    fleet = Fleet.at(spark, sf0001)
+    expected = alerts.engineering_expected(fleet)
+    first = shift(DEFAULT_AS_OF, hours=-24)
+    recs = alerts.windowed_records(fleet, first, 2, expected.select("refdes", "method", "stream").distinct())
+    text = plan_text(heartbeats(expected, recs))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "sensor_records" in line]
     assert scans and all("payload" not in s.split("ReadSchema")[1] for s in scans)
