@@ -391,6 +391,55 @@ UNION ALL SELECT 'stream', {G}, refdes, NULL, method, stream, NULL, date, value
 UNION ALL SELECT 'method', {G}, refdes, method_type, NULL, NULL, NULL, date, value FROM mflags
 UNION ALL SELECT 'instrument', {G}, refdes, NULL, NULL, NULL, NULL, date, value FROM iflags"""
 
+METHOD_TYPE = """CASE WHEN method LIKE '%recovered%' THEN 'recovered' WHEN method LIKE '%telemetered%' THEN 'telemetered'
+     WHEN method LIKE '%streamed%' THEN 'streamed' ELSE 'other' END"""
+
+# Latest record time per expected key in the 24 hours before the run, landed by then.
+ENG_BEATS = "WITH " + ",".join([RECORDS, RANGES, CATALOGS, ENG_EXPECTED]) + f""",
+last AS (
+  SELECT refdes, method, stream, max(event_ts) AS last_seen FROM acc
+  WHERE event_ts >= {PREVIOUS} AND event_ts < {AS_OF} AND ingest_ts <= {AS_OF} GROUP BY ALL
+),
+beats AS (
+  SELECT e.refdes, e.method, e.stream, {G.replace('refdes', 'e.refdes')} AS report_group, l.last_seen,
+         l.last_seen IS NOT NULL AS alive
+  FROM eng e LEFT JOIN last l ON e.refdes = l.refdes AND e.method = l.method AND e.stream = l.stream
+)"""
+
+WATCH_BEATS = "WITH " + RECORDS + f""",
+watched AS (SELECT DISTINCT refdes, 'streamed' AS method, stream FROM watch_list),
+last AS (
+  SELECT refdes, method, stream, max(event_ts) AS last_seen FROM acc
+  WHERE event_ts >= {PREVIOUS} AND event_ts < {AS_OF} AND ingest_ts <= {AS_OF} GROUP BY ALL
+),
+beats AS (
+  SELECT w.refdes, w.method, w.stream, 'RS' AS report_group, l.last_seen, l.last_seen IS NOT NULL AS alive
+  FROM watched w LEFT JOIN last l ON w.refdes = l.refdes AND w.method = l.method AND w.stream = l.stream
+)"""
+
+REFERENCE_SQL.update(
+    {
+        "stream_heartbeats": ENG_BEATS + " SELECT * FROM beats",
+        "engineering_availability_now": ENG_BEATS
+        + " SELECT refdes, method, stream, CAST(alive AS INTEGER) AS value FROM beats",
+        "watched_heartbeats": WATCH_BEATS + " SELECT * FROM beats",
+        "total_outage_alarm": WATCH_BEATS + """
+            SELECT report_group, count(*) AS n_watched, count(*) FILTER (WHERE alive) AS n_alive FROM beats
+            GROUP BY report_group HAVING count(*) FILTER (WHERE alive) = 0""",
+        "method_availability_now": WINDOW_BASE + f"""
+            SELECT refdes, {METHOD_TYPE} AS method_type, {G} AS report_group, max(value) AS value
+            FROM snow GROUP BY ALL""",
+        "instrument_availability_now": WINDOW_BASE + f"""
+            SELECT refdes, {G} AS report_group, max(value) AS value FROM snow GROUP BY ALL""",
+        "deployment_rejects": """
+            SELECT DISTINCT referenceDesignator AS refdes, deploymentNumber AS deployment,
+                   eventStartTime AS start_ms, eventStopTime AS stop_ms,
+                   CASE WHEN eventStartTime IS NULL THEN 'null_start' ELSE 'stop_before_start' END AS reason
+            FROM deployments
+            WHERE eventStartTime IS NULL OR eventStopTime < eventStartTime""",
+    }
+)
+
 REFERENCE_SQL.update(
     {
         "records_stream_ingest": REFERENCE_SQL["records_ingest"],
