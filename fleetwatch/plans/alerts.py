@@ -21,6 +21,7 @@ from fleetwatch.operators.issues import run_transitions
 from fleetwatch.operators.observations import checked_observations
 from fleetwatch.operators.presence import heartbeats
 from fleetwatch.plans.fleet import Fleet
+from fleetwatch.sources.records import one_per_record
 from fleetwatch.session import settled
 
 STREAM_KEY = ["refdes", "method", "stream"]
@@ -36,7 +37,7 @@ def windowed_records(fleet: Fleet, first_as_of, n_runs: int, expected_streams: D
         landed_by=last_as_of, event_from=shift(first_as_of, hours=-hours), event_to=last_as_of, dedupe=False
     )
     tagged = scoring.run_windows(recs, first_as_of, n_runs, hours)
-    return tagged.join(expected_streams, STREAM_KEY, "left_semi").dropDuplicates(["record_id"])
+    return one_per_record(tagged.join(expected_streams, STREAM_KEY, "left_semi"))
 
 
 def _runs(df: DataFrame, n_runs: int) -> DataFrame:

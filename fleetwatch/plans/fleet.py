@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import DEFAULT_CONFIG, MonitorConfig
 from fleetwatch.functions.columns import ts_lit
 from fleetwatch.sources import metadata
-from fleetwatch.sources.records import accepted_records, raw_event_window
+from fleetwatch.sources.records import accepted_records, one_per_record, raw_event_window
 from fleetwatch.sources.tables import FleetTables
 
 
@@ -67,4 +67,4 @@ class Fleet:
             recs = recs.where(F.col("event_ts") >= ts_lit(event_from))
         if event_to is not None:
             recs = recs.where(F.col("event_ts") < ts_lit(event_to))
-        return recs.dropDuplicates(["record_id"]) if dedupe else recs
+        return one_per_record(recs) if dedupe else recs

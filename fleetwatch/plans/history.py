@@ -21,6 +21,7 @@ from fleetwatch.operators.deployment import deployment_days
 from fleetwatch.operators.expected import expected_daily_parameters, expected_stream_days
 from fleetwatch.operators.observations import checked_observations
 from fleetwatch.plans.fleet import Fleet
+from fleetwatch.sources.records import one_per_record
 
 STREAM_KEY = ["refdes", "method", "stream"]
 PARAMETER_KEY = STREAM_KEY + ["parameter"]
@@ -56,7 +57,7 @@ def history_slices(
     if only_slices is not None:
         stream_days = stream_days.join(only_slices, STREAM_KEY + ["date"], "left_semi")
     recs = fleet.records(landed_by=landed_by, dedupe=False)
-    sliced = scoring.day_slices(recs, stream_days, guard).dropDuplicates(["record_id"])
+    sliced = one_per_record(scoring.day_slices(recs, stream_days, guard))
     if cap is not None:
         sliced = scoring.cap_records(sliced, SLICE, cap)
     return days, expected, sliced

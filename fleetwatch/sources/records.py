@@ -43,6 +43,18 @@ def event_ts(clocks=CLOCK_FIELDS) -> Column:
     return F.coalesce(*[F.col(clock_column(c)) for c in reversed(clocks)])
 
 
+def one_per_record(rows: DataFrame) -> DataFrame:
+    """Keep one row per delivered record.
+
+    Repeated deliveries of a record id are identical rows, and every column derived here
+    is a function of the row, so dropping repeated rows is the same as keeping one row
+    per record id. ``distinct`` runs as a hash aggregation: copies collapse map-side
+    before the shuffle (a hot group of copies costs one row per task), and no sort of the
+    wide payload column is needed, which keeping one row per key would require.
+    """
+    return rows.distinct()
+
+
 def accepted_records(raw: DataFrame, clocks=CLOCK_FIELDS, dedupe: bool = True) -> DataFrame:
     """One row per distinct record id that has a clock, with stream key and UTC clocks."""
     rows = _projected(raw.where(_any_clock(clocks)), clocks)
@@ -56,7 +68,7 @@ def accepted_records(raw: DataFrame, clocks=CLOCK_FIELDS, dedupe: bool = True) -
         "ingest_ts",
         "payload",
     )
-    return rows.dropDuplicates(["record_id"]) if dedupe else rows
+    return one_per_record(rows) if dedupe else rows
 
 
 def rejected_records(raw: DataFrame, clocks=CLOCK_FIELDS) -> DataFrame:
@@ -73,7 +85,7 @@ def rejected_records(raw: DataFrame, clocks=CLOCK_FIELDS) -> DataFrame:
             "payload",
             F.lit("no_clock").alias("reason"),
         )
-        .dropDuplicates(["record_id"])
+        .distinct()
     )
 
 
