@@ -320,6 +320,8 @@ def service_capped_alert_scoring(spark, base_dir, as_of=DEFAULT_AS_OF, n=1000) -
     """Science window scoring on at most ``n`` records per stream, evenly spread in time,
     as the data service returned them, with the resulting 0/1 parameter flag."""
     f, runs = _science(spark, base_dir, as_of, cap=n)
+    # The capped scores feed both the flags and the returned rates; write them once.
+    runs.rates = settled(runs.rates)
     flags = alerts.at_run(runs.parameters, 0)
     rates = alerts.at_run(runs.rates, 0).select(*WINDOW_RATE_COLUMNS)
     return flags.join(rates, PARAMETER_KEY, "left").select(
