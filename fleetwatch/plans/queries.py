@@ -26,10 +26,11 @@ from fleetwatch.operators.deployment import deployment_days as _deployment_days
 from fleetwatch.operators.expected import expected_daily_parameters as _expected_daily
 from fleetwatch.operators.expected import expected_now_engineering as _expected_now_engineering
 from fleetwatch.operators.expected import expected_now_parameters as _expected_now_parameters
+from fleetwatch.operators.expected import expected_stream_days
 from fleetwatch.operators.observations import observations as _observations
 from fleetwatch.operators.observations import range_check as _range_check
 from fleetwatch.operators.observations import vector_readings as _vector_readings
-from fleetwatch.operators.presence import total_outage
+from fleetwatch.operators.presence import silent_spells, total_outage
 from fleetwatch.plans import alerts, history
 from fleetwatch.plans.fleet import Fleet
 from fleetwatch.session import settled
@@ -470,6 +471,20 @@ def _engineering(spark, base_dir, as_of, n_runs=1):
     return f, expected, alerts.presence_runs(f, expected, first, n_runs)
 
 
+def stream_silent_spells(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per expected science stream of the History set, each run of consecutive deployed
+    days with no accepted record dated that day (UTC date of its event time, no guard
+    band), with its first and last date and length. Records landed after ``as_of`` and
+    days from ``as_of`` on are left out."""
+    f = _fleet(spark, base_dir)
+    stream_days = expected_stream_days(f.science, _deployment_days(f.deployments, as_of)).where(
+        F.col("date") < date_lit(to_utc(as_of).date())
+    )
+    return silent_spells(stream_days, f.records(landed_by=as_of, dedupe=False)).select(
+        *STREAM_KEY, "start_date", "end_date", "n_days"
+    )
+
+
 def stream_heartbeats(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     _, _, beats = _engineering(spark, base_dir, as_of)
     return alerts.at_run(beats, 0).select(*STREAM_KEY, "report_group", "last_seen", "alive")

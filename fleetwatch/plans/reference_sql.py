@@ -440,6 +440,21 @@ REFERENCE_SQL.update(
     }
 )
 
+# Runs of consecutive expected stream-days before the run date with no record dated that day.
+SILENT_SPELLS = "WITH " + ",".join([RECORDS, RANGES, CATALOGS]) + f""",
+sd AS (SELECT DISTINCT s.refdes, s.method, s.stream, d.date FROM sci s JOIN days d USING (refdes)
+       WHERE d.date < CAST({AS_OF} AS DATE)),
+dl AS (SELECT DISTINCT refdes, method, stream, CAST(event_ts AS DATE) AS date FROM acc WHERE ingest_ts <= {AS_OF}),
+sil AS (SELECT * FROM sd WHERE NOT EXISTS (
+          SELECT 1 FROM dl WHERE dl.refdes = sd.refdes AND dl.method = sd.method AND dl.stream = sd.stream
+                             AND dl.date = sd.date)),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY refdes, method, stream ORDER BY date) AS INTEGER) AS grp
+      FROM sil)
+SELECT refdes, method, stream, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days
+FROM g GROUP BY refdes, method, stream, grp"""
+
+REFERENCE_SQL["stream_silent_spells"] = SILENT_SPELLS
+
 REFERENCE_SQL.update(
     {
         "records_stream_ingest": REFERENCE_SQL["records_ingest"],
