@@ -245,3 +245,31 @@ def test_capped_samples_keep_first_of_each_tile(spark):
     kept = scoring.cap_records(recs, ["k"], 3)
     assert rows(kept, "record_id") == [(0,), (3,), (5,)]
     assert scoring.cap_records(recs, ["k"], 10).count() == 7
+
+
+def test_silent_spells_are_runs_of_undelivered_deployed_days(spark, fleet_dir):
+    tel, st = "telemetered", "streamed"
+    d = fleet_dir(
+        science_catalog=sci(A, tel, "s1", "temp") * 2 + sci(B, st, "s2", "o2"),
+        deployments=[
+            deploy(A, "2024-01-20T00:00:00Z", "2024-01-28T00:00:00Z"),
+            deploy(B, "2024-01-28T00:00:00Z", "2024-02-10T00:00:00Z"),  # stop after the run
+        ],
+        sensor_records=[
+            record(1, A, tel, "s1", time="2024-01-20T10:00:00Z", temp=1.0),
+            record(2, A, tel, "s1", time="2024-01-21T10:00:00Z", temp=1.0),
+            record(3, A, tel, "s1", time="2024-01-24T10:00:00Z", temp=1.0),
+            record(3, A, tel, "s1", time="2024-01-24T10:00:00Z", temp=1.0),  # delivered twice
+            # Dated by its last clock, which falls on the 27th, not the 26th.
+            record(4, A, tel, "s1", time="2024-01-26T23:59:50Z", met="2024-01-27T00:00:20Z", temp=1.0),
+            record(5, A, tel, "s1", time="2024-01-25T10:00:00Z", ingest="2024-02-05T00:00:00Z", temp=1.0),
+            record(6, A, tel, "s1", temp=1.0),  # no clock at all
+            record(7, A, None, "s1", time="2024-01-22T10:00:00Z", temp=1.0),
+        ],
+    )
+    got = rows(Q.stream_silent_spells(spark, d, as_of=AS_OF), "refdes", "stream", "start_date", "end_date", "n_days")
+    assert got == [
+        (A, "s1", date(2024, 1, 22), date(2024, 1, 23), 2),
+        (A, "s1", date(2024, 1, 25), date(2024, 1, 26), 2),
+        (B, "s2", date(2024, 1, 28), date(2024, 1, 29), 2),
+    ]
