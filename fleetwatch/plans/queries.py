@@ -514,6 +514,15 @@ def engineering_triage(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return tri.unionByName(st)
 
 
+def engineering_issue_changes(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Expected engineering streams newly missing today (``new``) or missing at the previous
+    run and present today while still expected (``resumed``). Each run counts only records
+    landed by its own run time."""
+    _, expected, beats = _engineering(spark, base_dir, as_of, n_runs=2)
+    ch = alerts.at_run(alerts.presence_transitions(beats, expected, 2), 1)
+    return ch.select("change", *STREAM_KEY, "report_group")
+
+
 def engineering_digest(f, expected, beats, as_of) -> DataFrame:
     ch = alerts.at_run(alerts.presence_transitions(beats, expected, 2), 1)
     missing, covered = _engineering_triage(f, expected, beats, as_of, 1)

@@ -455,6 +455,22 @@ FROM g GROUP BY refdes, method, stream, grp"""
 
 REFERENCE_SQL["stream_silent_spells"] = SILENT_SPELLS
 
+# Engineering streams missing at the run and at the run before it, each seeing only records
+# landed by its own run time; new = missing now only, resumed = missing before only.
+ENG_CHANGES = "WITH " + ",".join([RECORDS, RANGES, CATALOGS, ENG_EXPECTED]) + f""",
+seen_now AS (SELECT DISTINCT refdes, method, stream FROM acc
+             WHERE event_ts >= {PREVIOUS} AND event_ts < {AS_OF} AND ingest_ts <= {AS_OF}),
+seen_prev AS (SELECT DISTINCT refdes, method, stream FROM acc
+              WHERE event_ts >= {PREVIOUS} - INTERVAL 24 HOUR AND event_ts < {PREVIOUS} AND ingest_ts <= {PREVIOUS}),
+miss_now AS (SELECT * FROM eng EXCEPT SELECT * FROM seen_now),
+miss_prev AS (SELECT * FROM eng EXCEPT SELECT * FROM seen_prev)
+SELECT 'new' AS change, refdes, method, stream, {G} AS report_group
+FROM (SELECT * FROM miss_now EXCEPT SELECT * FROM miss_prev) n
+UNION ALL
+SELECT 'resumed', refdes, method, stream, {G} FROM (SELECT * FROM miss_prev EXCEPT SELECT * FROM miss_now) r"""
+
+REFERENCE_SQL["engineering_issue_changes"] = ENG_CHANGES
+
 REFERENCE_SQL.update(
     {
         "records_stream_ingest": REFERENCE_SQL["records_ingest"],
