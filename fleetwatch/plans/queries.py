@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import DEFAULT_AS_OF, SCIENCE_SECTIONS
 from fleetwatch.functions.columns import (
     date_lit,
+    method_type,
     join_on,
     refdes_subsite,
     shift,
@@ -431,6 +432,32 @@ def science_digest(f: Fleet, runs, as_of) -> DataFrame:
     return issues.digest(sect, f.config).select(*DIGEST_COLUMNS)
 
 
+def method_instrument_changes(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """New and resumed science issues at the method-family and instrument levels.
+
+    An issue at these levels is a (refdes, method family) or an instrument flagged 0 in
+    the 24-hour window. Today's run is compared with the run 24 hours earlier: ``new`` is
+    failing only today, ``resumed`` failed before, not today, and is still expected.
+    """
+    f, runs = _science(spark, base_dir, as_of, n_runs=2)
+    cfg = f.config
+    null_type = F.lit(None).cast("string").alias("method_type")
+    methods = runs.methods(cfg).where(F.col("value") == 0).select(
+        "run", F.lit("method").alias("level"), "refdes", "method_type", "report_group"
+    )
+    instruments = runs.instruments(cfg).where(F.col("value") == 0).select(
+        "run", F.lit("instrument").alias("level"), "refdes", null_type, "report_group"
+    )
+    typed = runs.expected.select("refdes", method_type("method", cfg.method_families).alias("method_type"))
+    expected = typed.select(F.lit("method").alias("level"), "refdes", "method_type").unionByName(
+        typed.select(F.lit("instrument").alias("level"), "refdes", null_type)
+    )
+    keys = ["level", "refdes", "method_type"]
+    ch = issues.run_transitions(methods.unionByName(instruments), expected, keys + ["report_group"], 2,
+                                expected_keys=keys)
+    return alerts.at_run(ch, 1).select("change", *keys, "report_group")
+
+
 def alert_digest(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     f, runs = _science(spark, base_dir, as_of, n_runs=2)
     return science_digest(f, runs, as_of)

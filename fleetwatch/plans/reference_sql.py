@@ -471,6 +471,28 @@ SELECT 'resumed', refdes, method, stream, {G} FROM (SELECT * FROM miss_prev EXCE
 
 REFERENCE_SQL["engineering_issue_changes"] = ENG_CHANGES
 
+# Method-family and instrument issues of today's window against the window 24 hours earlier.
+METHOD_INSTRUMENT_CHANGES = TWO_RUNS + f""",
+lv_t AS (
+  SELECT 'method' AS level, refdes, {METHOD_TYPE} AS method_type FROM snow_t GROUP BY ALL HAVING max(value) = 0
+  UNION ALL SELECT 'instrument', refdes, NULL FROM snow_t GROUP BY refdes HAVING max(value) = 0
+),
+lv_p AS (
+  SELECT 'method' AS level, refdes, {METHOD_TYPE} AS method_type FROM snow_p GROUP BY ALL HAVING max(value) = 0
+  UNION ALL SELECT 'instrument', refdes, NULL FROM snow_p GROUP BY refdes HAVING max(value) = 0
+),
+lv_e AS (
+  SELECT DISTINCT 'method' AS level, refdes, {METHOD_TYPE} AS method_type FROM exp_now
+  UNION SELECT DISTINCT 'instrument', refdes, NULL FROM exp_now
+)
+SELECT 'new' AS change, level, refdes, method_type, {G} AS report_group
+FROM (SELECT * FROM lv_t EXCEPT SELECT * FROM lv_p) n
+UNION ALL
+SELECT 'resumed', level, refdes, method_type, {G}
+FROM (SELECT * FROM (SELECT * FROM lv_p EXCEPT SELECT * FROM lv_t) r INTERSECT SELECT * FROM lv_e) x"""
+
+REFERENCE_SQL["method_instrument_changes"] = METHOD_INSTRUMENT_CHANGES
+
 REFERENCE_SQL.update(
     {
         "records_stream_ingest": REFERENCE_SQL["records_ingest"],
