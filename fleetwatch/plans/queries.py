@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fleetwatch.config import DEFAULT_AS_OF, SCIENCE_SECTIONS
 from fleetwatch.functions.columns import (
     date_lit,
-    method_type,
     join_on,
+    method_type,
     refdes_subsite,
+    report_group,
     shift,
     to_date_value,
     to_utc,
@@ -290,6 +291,23 @@ def history_levels(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return history.history_levels(_fleet(spark, base_dir), as_of)
 
 
+def history_group_summary(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per level, reporting group and deployed day: how many expected keys were available,
+    how many were expected, and the share, as the headline of the weekly report.
+
+    Only the expected set counts (passing keys outside the catalog are left out), and the
+    four levels come from one grouping-sets pass over the parameter flags.
+    """
+    f = _fleet(spark, base_dir)
+    flags = history.parameter_flags(history.history_scores(f, as_of), f.config.threshold_percent, expected_only=True)
+    levels = availability.all_levels(flags, extra=["date"], config=f.config)
+    grp = report_group("refdes", f.config.group_overrides)
+    summary = levels.groupBy("level", grp.alias("report_group"), "date").agg(
+        F.sum("value").cast("bigint").alias("n_available"), F.count(F.lit(1)).alias("n_expected")
+    )
+    return summary.withColumn("share", F.col("n_available") / F.col("n_expected"))
+
+
 def monthly_availability(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return history.monthly_availability(_fleet(spark, base_dir), as_of)
 

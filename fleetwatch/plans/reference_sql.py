@@ -493,6 +493,25 @@ FROM (SELECT * FROM (SELECT * FROM lv_p EXCEPT SELECT * FROM lv_t) r INTERSECT S
 
 REFERENCE_SQL["method_instrument_changes"] = METHOD_INSTRUMENT_CHANGES
 
+# Share of expected keys flagged available per level, reporting group and day (expected set only).
+HISTORY_GROUP_SUMMARY = HISTORY + HISTORY_FLAGS + f""",
+pe AS (SELECT * FROM pflags WHERE (refdes, method, stream, parameter, date) IN
+         (SELECT refdes, method, stream, parameter, date FROM expected)),
+se AS (SELECT refdes, method, stream, date, max(value) AS value FROM pe GROUP BY ALL),
+me AS (SELECT refdes, {METHOD_TYPE} AS method_type, date, max(value) AS value FROM se GROUP BY ALL),
+ie AS (SELECT refdes, date, max(value) AS value FROM me GROUP BY ALL),
+lv AS (
+  SELECT 'parameter' AS level, refdes, date, value FROM pe
+  UNION ALL SELECT 'stream', refdes, date, value FROM se
+  UNION ALL SELECT 'method', refdes, date, value FROM me
+  UNION ALL SELECT 'instrument', refdes, date, value FROM ie
+)
+SELECT level, {G} AS report_group, date, sum(value) AS n_available, count(*) AS n_expected,
+       sum(value) / count(*) AS share
+FROM lv GROUP BY ALL"""
+
+REFERENCE_SQL["history_group_summary"] = HISTORY_GROUP_SUMMARY
+
 REFERENCE_SQL.update(
     {
         "records_stream_ingest": REFERENCE_SQL["records_ingest"],
