@@ -172,13 +172,19 @@ def classify(net: ByteNet | None, texts: list[str | None]) -> tuple[list[str], n
     return [net.languages[b] if f else UNDETERMINED for b, f in zip(best, found)], np.where(found, score, 0.0)
 
 
-def identify(docs: DataFrame, net: ByteNet | None, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
+def identify(
+    docs: DataFrame,
+    net: ByteNet | None,
+    keep: list[str] | None = None,
+    names: tuple[str, str] = ("lang_pred", "score"),
+) -> DataFrame:
+    """``docs`` with predicted language and its probability (0 to 1), from the whole text alone.
 
     Texts without a letter, empty and null ones are ``und`` with score 0. ``keep`` names the
-    columns of ``docs`` to return (default: all, but for older ones of the two names).
+    columns of ``docs`` to return (default: all), and ``names`` the two new ones, which
+    replace older columns of these names.
     """
-    keep = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
+    keep = [c for c in keep or docs.columns if c not in names]
     rows = docs.select(*dict.fromkeys([*keep, "text"]))
     model = docs.sparkSession.sparkContext.broadcast(net)
 
@@ -186,7 +192,7 @@ def identify(docs: DataFrame, net: ByteNet | None, keep: list[str] | None = None
         for batch in sliced(batches, "text"):
             languages, scores = classify(model.value, batch.column("text").to_pylist())
             columns = [*(batch.column(c) for c in keep), pa.array(languages, pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, [*keep, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(columns, [*keep, *names])
 
     kept = StructType([rows.schema[c] for c in keep])
-    return rows.mapInArrow(run, kept.add("lang_pred", "string").add("score", "double"))
+    return rows.mapInArrow(run, kept.add(names[0], "string").add(names[1], "double"))

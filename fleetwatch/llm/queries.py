@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import bpe, html_text, language, mixing, quality, secrets, sharding
+from fleetwatch.llm import bpe, html_text, language, mixing, near_duplicates, near_vectors, quality, secrets, sharding
 from fleetwatch.llm.tables import read_table, written
 
 
@@ -73,3 +73,13 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page: see ``html_text``."""
     return html_text.extract(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, by shingles of two words."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=2)
+
+
+def vector_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near duplicates of every vector: see ``near_vectors``."""
+    return near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
