@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.tables import written
 
 
+def forest(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what the links ``x[i]``-``y[i]`` connect: each node and the least of its group."""
+    nodes, ends = np.unique(np.concatenate([x, y]), return_inverse=True)
+    a, b = ends[: len(x)], ends[len(x) :]
+    least = np.arange(len(nodes))
+    while True:
+        new = least.copy()
+        np.minimum.at(new, a, least[b])
+        np.minimum.at(new, b, least[a])
+        new = new[new]
+        if (new == least).all():
+            return nodes, nodes[least]
+        least = new
+
+
 def _minima(edges: DataFrame, include_self: bool) -> DataFrame:
     """The smallest neighbour of each ``u``, or ``u`` itself if that is smaller and counts."""
     least = F.min("v")

@@ -7,8 +7,10 @@ which two sketches differ tell high similarities apart well enough to drop most
 candidates, and full sets confirm the rest.
 
 Buckets may hold very many documents, so pairs are tried in two rounds. First each document
-meets the smallest one of its buckets, which joins most groups of copies. Then documents of one
-bucket meet only if the first round left them in different components, block by block.
+meets the smallest one of its buckets, which joins most groups of copies. The second round looks
+at documents that have a like sketch in one of their buckets, but in another component. They
+are compared on full sets, cluster by cluster and block by block, and only links that connect
+something leave a block. So no group ever becomes a list of its pairs.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.batches import sliced
-from fleetwatch.llm.components import components
+from fleetwatch.llm.components import components, forest
 from fleetwatch.llm.tables import written
 
 SHINGLE_WORDS = 5
@@ -34,8 +37,8 @@ BANDS, BAND_ROWS = 28, 5
 SKETCH_BITS = 512
 #: Standard errors that an estimate may fall short of the wanted similarity.
 MARGIN = 4.5
-#: Documents of a bucket that are compared with as many others in one go.
-BLOCK_ROWS = 1000
+#: Documents of a bucket or cluster that are compared with as many others in one task.
+BLOCK_ROWS = 500
 
 _RANDOM = np.random.default_rng(10)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -166,14 +169,16 @@ def _differing_bits(first: str, second: str) -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``u``, ``v``) whose full shingle sets are similar.
+def sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """The full sets of the documents in ``ids`` (``doc_id``), made again from their text."""
+    return written(full_sets(docs.join(ids, "doc_id", "left_semi"), shingle_words), "duplicate-sets")
 
-    Sets are made again from the text, and only for documents of these pairs.
-    """
+
+def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``u``, ``v``) whose full shingle sets are similar."""
     pairs = written(pairs, "duplicate-pairs")
     ids = written(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "duplicate-ids")
-    sets = written(full_sets(docs.join(ids, "doc_id", "left_semi"), shingle_words), "duplicate-sets")
+    sets = sets_of(docs, ids, shingle_words)
     both = F.size(F.array_intersect("first", "second"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("first")), "u")
@@ -224,7 +229,8 @@ def near_duplicates(
     )
     apart = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
     open_rows = written(placed.join(apart.select("bucket"), "bucket").join(sketches, "doc_id"), "duplicate-apart")
-    more = written(confirmed(_block_pairs(open_rows, most), docs, shingle_words, percent), "duplicate-links")
+    clusters = written(_clusters(open_rows, most), "duplicate-clusters")
+    more = written(_cluster_links(clusters, docs, shingle_words, percent, most), "duplicate-links")
     joined = written(components(links.unionByName(more)), "duplicate-components")
 
     several = classes.where("n > 1").select("digest", "first_id")
@@ -238,38 +244,83 @@ def near_duplicates(
     )
 
 
-def _block_pairs(rows: DataFrame, most: int) -> DataFrame:
-    """Pairs of one bucket, of different components and with like sketches.
+def _clusters(rows: DataFrame, most: int) -> DataFrame:
+    """Documents with a like sketch in their bucket but in another component, by cluster.
 
-    A bucket's documents are dealt into blocks of about ``BLOCK_ROWS``, and every two blocks
-    meet under a key of their own, so that many tasks share a large bucket.
+    ``rows`` has ``bucket``, ``size``, ``doc_id``, ``component`` and ``sketch``. A bucket's
+    documents are dealt into blocks of about ``BLOCK_ROWS``, and every two blocks meet under a
+    key of their own, so that many tasks share a large bucket. A semi-join tells whether a
+    document has a partner without listing them. Those that share a bucket form a cluster.
     """
     blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-    dealt = rows.withColumn("last", blocks - 1).withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-    first = dealt.select(
-        "bucket",
-        F.col("block").alias("i"),
-        F.explode(F.sequence("block", "last")).alias("j"),
-        F.col("doc_id").alias("a"),
-        F.col("component").alias("a_component"),
-        F.col("sketch").alias("a_sketch"),
-    )
+    every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    first = dealt.withColumnRenamed("block", "i").withColumn("j", every)
     second = dealt.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"),
-        F.col("block").alias("j"),
-        F.col("doc_id").alias("b"),
-        F.col("component").alias("b_component"),
-        F.col("sketch").alias("b_sketch"),
+        F.col("bucket").alias("other_bucket"),
+        every.alias("other_i"),
+        F.col("block").alias("other_j"),
+        F.col("component").alias("other_component"),
+        F.col("sketch").alias("other_sketch"),
     )
-    once = (F.col("i") < F.col("j")) | (F.col("a") < F.col("b"))
-    like = _differing_bits("a_sketch", "b_sketch") <= most
-    return (
-        first.join(second, ["bucket", "i", "j"])
-        .where((F.col("a_component") != F.col("b_component")) & once & like)
-        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        .distinct()
+    same_key = (F.col("bucket") == F.col("other_bucket")) & (F.col("i") == F.col("other_i")) & (F.col("j") == F.col("other_j"))
+    like = (F.col("component") != F.col("other_component")) & (_differing_bits("sketch", "other_sketch") <= most)
+    near = written(first.join(second, same_key & like, "left_semi").select("bucket", "doc_id").distinct(), "duplicate-near")
+    hubs = near.groupBy("bucket").agg(F.min("doc_id").alias("v"))
+    clusters = components(near.join(hubs, "bucket").select(F.col("doc_id").alias("u"), "v"))
+    documents = rows.select("doc_id", F.struct("component", "sketch").alias("row")).groupBy("doc_id").agg(F.first("row").alias("row"))
+    return clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")).join(documents, "doc_id").select(
+        "doc_id", "cluster", "row.*"
+    )
+
+
+def _cluster_links(clusters: DataFrame, docs: DataFrame, shingle_words: int, percent: int, most: int) -> DataFrame:
+    """Links (``u``, ``v``) that connect what similar documents of each cluster connect."""
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    dealt = (
+        clusters.join(sets_of(docs, clusters, shingle_words), "doc_id")
+        .join(sizes, "cluster")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("i", F.least("block", "other"))
+        .withColumn("j", F.greatest("block", "other"))
     )
+    columns = ["cluster", "i", "j", "block", "doc_id", "component", "sketch", "shingles"]
+    return dealt.select(*columns).groupBy("cluster", "i", "j").applyInPandas(
+        lambda rows: compare(rows, percent, most), "u long, v long"
+    )
+
+
+def compare(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
+    """Compare two blocks of a cluster, or one with itself, on full sets.
+
+    Only documents of different components with like sketches are looked at.
+    """
+    ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    # Unsigned, as numpy counts the bits of a signed number's absolute value.
+    sketches = np.stack(rows["sketch"].to_numpy()).view(np.uint64)
+    sizes = rows["shingles"].map(len).to_numpy()
+    second = np.flatnonzero(rows["block"].to_numpy() == rows["j"].iloc[0])
+    first = np.flatnonzero(rows["block"].to_numpy() == rows["i"].iloc[0])
+    codes = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
+    own = np.split(codes, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(codes), dtype=bool)
+    u, v = [], []
+    for a in first:
+        bits = np.bitwise_count(sketches[a] ^ sketches[second]).sum(axis=1)
+        others = second[(bits <= most) & (component[second] != component[a])]
+        if len(others):
+            marked[own[a]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            both = np.add.reduceat(marked[np.concatenate([own[b] for b in others])].astype(np.int64), starts)
+            marked[own[a]] = False
+            linked = others[100 * both >= percent * (sizes[a] + sizes[others] - both)]
+            u.append(np.full(len(linked), ids[a]))
+            v.append(ids[linked])
+    if not sum(map(len, u)):
+        return pd.DataFrame({"u": [], "v": []}).astype("int64")
+    nodes, least = forest(np.concatenate(u), np.concatenate(v))
+    return pd.DataFrame({"u": nodes, "v": least})
 
 
 def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.components import components
+from fleetwatch.llm.components import components, forest
 from fleetwatch.llm.tables import written
 
 SIMILARITY = 0.9
@@ -105,21 +105,6 @@ def fit(unit: np.ndarray, rows: int, similarity: float = SIMILARITY, seed: int =
     return index
 
 
-def forest(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what the links ``x[i]``-``y[i]`` connect: each node and the least of its group."""
-    nodes, ends = np.unique(np.concatenate([x, y]), return_inverse=True)
-    a, b = ends[: len(x)], ends[len(x) :]
-    least = np.arange(len(nodes))
-    while True:
-        new = least.copy()
-        np.minimum.at(new, a, least[b])
-        np.minimum.at(new, b, least[a])
-        new = new[new]
-        if (new == least).all():
-            return nodes, nodes[least]
-        least = new
-
-
 def compare(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Compare the visitors of a cell with its residents.
 
