@@ -170,15 +170,19 @@ def _differing_bits(first: str, second: str) -> Column:
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """The full sets of the documents in ``ids`` (``doc_id``), made again from their text."""
+    """The full sets of the documents in ``ids`` (``doc_id``), made again from their text.
+
+    The ids are written on their own, so that their size shows whether they can be broadcast;
+    if not, the join shuffles the texts once.
+    """
+    ids = written(ids.select("doc_id").distinct(), "duplicate-ids")
     return written(full_sets(docs.join(ids, "doc_id", "left_semi"), shingle_words), "duplicate-sets")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``u``, ``v``) whose full shingle sets are similar."""
     pairs = written(pairs, "duplicate-pairs")
-    ids = written(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "duplicate-ids")
-    sets = sets_of(docs, ids, shingle_words)
+    sets = sets_of(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")), shingle_words)
     both = F.size(F.array_intersect("first", "second"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("first")), "u")
