@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.tables import let
 from fleetwatch.llm.trees import Node, grow
 
-#: Labelled documents that training looks at.
+#: Labelled documents that training looks at, about.
 SAMPLE = 6000
 TREES = 30
 DEPTH = 3
@@ -124,12 +124,15 @@ def fit(x: np.ndarray, y: np.ndarray, names: list[str], seed: int = 6) -> RuleMo
 def train(labelled: DataFrame, sample: int = SAMPLE) -> RuleModel:
     """A model from ``labelled`` (``doc_id``, ``text``, ``quality`` 0 or 1).
 
-    Takes ``sample`` rows, chosen by a hash of doc_id; null labels don't count. With one
-    label or none, every text gets the same score.
+    Takes about ``sample`` rows, chosen by a hash of doc_id; null labels don't count. With one
+    label or none, every text gets the same score. Only the statistics leave the executors.
     """
     names = list(statistics(F.col("text")))
-    rows = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    table = rows.select(F.col("quality").cast("double").alias("quality"), *_named(F.col("text"))).toPandas()
+    known = labelled.where("quality is not null")
+    share = min(1.0, sample / max(known.count(), 1))
+    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) < int(share * 2**32))
+    columns = rows.select("doc_id", F.col("quality").cast("double").alias("quality"), *_named(F.col("text")))
+    table = columns.toPandas().sort_values(["doc_id", "quality"])
     return fit(table[names].to_numpy(dtype=float), table["quality"].to_numpy(), names)
 
 
