@@ -143,11 +143,17 @@ def train(labelled: DataFrame, per_language: int = SAMPLE) -> ByteNet | None:
 
     Takes ``per_language`` documents of each language, chosen by a hash of doc_id, and one
     window of each at a place chosen likewise. Rows without language or letters don't count.
+    A share of each language, by its number of documents, goes ahead of the ranking, so that
+    the ranking gets about as many rows from a table of any size.
     """
+    known = labelled.where("lang is not null")
+    share = F.least(F.lit(1.0), 3.0 * per_language / F.col("documents"))
+    early = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2**32)) < share * 2**32
+    chosen = known.join(known.groupBy("lang").agg(F.count("*").alias("documents")), "lang").where(early)
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        chosen.where(F.col("text").rlike(r"\p{L}"))
         .select("lang", F.xxhash64("doc_id").alias("order"), F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("piece"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_language)
