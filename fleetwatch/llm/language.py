@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatch.llm.batches import sliced
+from fleetwatch.llm.tables import written
 
 UNDETERMINED = "und"
 WINDOW = 256
@@ -144,12 +145,14 @@ def train(labelled: DataFrame, per_language: int = SAMPLE) -> ByteNet | None:
     Takes ``per_language`` documents of each language, chosen by a hash of doc_id, and one
     window of each at a place chosen likewise. Rows without language or letters don't count.
     A share of each language, by its number of documents, goes ahead of the ranking, so that
-    the ranking gets about as many rows from a table of any size.
+    the ranking gets about as many rows from a table of any size. The numbers are written
+    first: their table has a row per language, which its size shows, so texts stay in place.
     """
     known = labelled.where("lang is not null")
+    numbers = written(known.groupBy("lang").agg(F.count("*").alias("documents")), "language-numbers")
     share = F.least(F.lit(1.0), 3.0 * per_language / F.col("documents"))
     early = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2**32)) < share * 2**32
-    chosen = known.join(known.groupBy("lang").agg(F.count("*").alias("documents")), "lang").where(early)
+    chosen = known.join(numbers, "lang").where(early)
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
     rows = (
