@@ -13,20 +13,19 @@ def active_deployments(deployments: DataFrame) -> DataFrame:
     return deployments.where(F.col("end_ts").isNull()).select("refdes").distinct()
 
 
-def deployment_days(deployments: DataFrame, as_of) -> DataFrame:
-    """Every UTC date an instrument was deployed, by floored whole days from each start.
+def days_by_deployment(deployments: DataFrame, as_of) -> DataFrame:
+    """Every deployment once per UTC ``date`` it covers; one that covers none has a null date.
 
-    ``n = floor((end - start) / 24 h)`` dates starting at the start date; an open
-    deployment ends at ``as_of``; ``n <= 0`` gives no date. Overlaps count once.
+    It covers ``n = floor((end - start) / 24 h)`` dates starting at the start date; an open
+    deployment ends at ``as_of``.
     """
     end = F.coalesce(F.col("end_ts"), ts_lit(as_of))
     n_days = F.floor((F.unix_micros(end) - F.unix_micros("start_ts")) / F.lit(MICROS_PER_DAY)).cast("int")
-    spans = deployments.select("refdes", utc_date("start_ts").alias("start_date"), n_days.alias("n")).where(
-        F.col("n") > 0
-    )
-    days = spans.select(
-        "refdes",
-        F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("offset"),
-        "start_date",
-    ).select("refdes", F.date_add("start_date", F.col("offset")).alias("date"))
-    return days.distinct()
+    first = utc_date("start_ts")
+    dates = F.when(n_days > 0, F.sequence(first, F.date_add(first, n_days - 1)))
+    return deployments.select("*", F.explode_outer(dates).alias("date"))
+
+
+def deployment_days(deployments: DataFrame, as_of) -> DataFrame:
+    """Every UTC date an instrument was deployed; overlapping deployments count once."""
+    return days_by_deployment(deployments, as_of).where(F.col("date").isNotNull()).select("refdes", "date").distinct()

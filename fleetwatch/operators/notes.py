@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import NOT_OPERATIONAL
-from fleetwatch.functions.columns import refdes_node, refdes_sensor, refdes_subsite
+from fleetwatch.functions.columns import date_lit, refdes_node, refdes_sensor, refdes_subsite, to_utc, utc_date
 
 STREAM_KEY = ["refdes", "method", "stream"]
 
@@ -39,6 +39,28 @@ def covered_instruments(instruments: DataFrame, notes: DataFrame, scope: str = "
     return parts.join(notes, cond, "left_semi").drop("_subsite", "_node", "_sensor")
 
 
+def noted_days(instrument_days: DataFrame, notes: DataFrame, as_of) -> DataFrame:
+    """Those ``refdes`` and ``date`` on which an outage note, open or closed, covers the instrument.
+
+    A note counts from the date it begins to the date it ends, both included; an open one
+    counts up to ``as_of``.
+    """
+    outages = notes.where(F.col("qc_flag") == NOT_OPERATIONAL).select(
+        F.col("subsite").alias("n_subsite"),
+        F.col("node").alias("n_node"),
+        F.col("sensor").alias("n_sensor"),
+        utc_date("begin_ts").alias("n_first"),
+        F.coalesce(utc_date("end_ts"), date_lit(to_utc(as_of).date())).alias("n_last"),
+    )
+    covers = (
+        (refdes_subsite() == F.col("n_subsite"))
+        & (F.col("n_node").isNull() | (F.col("n_node") == refdes_node()))
+        & (F.col("n_sensor").isNull() | (F.col("n_sensor") == refdes_sensor()))
+        & F.col("date").between(F.col("n_first"), F.col("n_last"))
+    )
+    return instrument_days.select("refdes", "date").distinct().join(outages, covers, "left_semi")
+
+
 def triage(missing: DataFrame, covered: DataFrame) -> DataFrame:
     """Missing streams with ``annotated`` telling whether their instrument is covered by a note."""
     flags = covered.select("refdes").distinct().withColumn("annotated", F.lit(True))

@@ -49,13 +49,13 @@ def _minus_hours(as_of, hours):
     return shift(as_of, hours=-hours)
 
 
-def run_windows(records: DataFrame, first_as_of, n_runs: int, hours: int = 24) -> DataFrame:
+def run_windows(records: DataFrame, first_as_of, n_runs: int, hours: int = 24, late: bool = False) -> DataFrame:
     """Tag records with the daily run whose lookback window holds them.
 
     Runs are at ``first_as_of + i days`` for ``i < n_runs``; run ``i`` sees records with
     event time in its 24 hours before ``as_of_i`` that had landed by ``as_of_i``. With
     daily runs and a 24-hour lookback each record falls in at most one run, so this is a
-    column, not a join.
+    column, not a join. With ``late``, records that landed after their run are kept too.
     """
     from fleetwatch.functions.columns import epoch_micros
 
@@ -66,9 +66,8 @@ def run_windows(records: DataFrame, first_as_of, n_runs: int, hours: int = 24) -
     idx = F.floor((F.unix_micros("event_ts") - F.lit(origin)) / F.lit(day)).cast("int")
     run_as_of = F.timestamp_micros(F.lit(origin + day) + idx.cast("bigint") * F.lit(day))
     tagged = records.withColumn("run", idx)
-    return tagged.where(
-        (F.col("run") >= 0) & (F.col("run") < n_runs) & (F.col("ingest_ts") <= run_as_of)
-    )
+    in_runs = tagged.where((F.col("run") >= 0) & (F.col("run") < n_runs))
+    return in_runs if late else in_runs.where(F.col("ingest_ts") <= run_as_of)
 
 
 # ---------------------------------------------------------------- ranking and caps

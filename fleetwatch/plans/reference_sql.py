@@ -523,3 +523,94 @@ REFERENCE_SQL.update(
     }
 )
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v}
+
+# Days of each deployment by how they delivered: live, only through recovery, or not at all.
+DEPLOYMENT_DATA_RETURN = HISTORY + HISTORY_FLAGS + f""",
+sdep AS (SELECT row_number() OVER () AS id, * FROM dep WHERE refdes IN (SELECT refdes FROM sci)),
+dd AS (
+  SELECT id, refdes, CAST(CAST(start_ts AS DATE) + CAST(i AS INTEGER) AS DATE) AS date FROM (
+    SELECT *, unnest(range(0, CAST(floor((epoch_us(coalesce(end_ts, {AS_OF})) - epoch_us(start_ts)) / 86400000000.0) AS BIGINT))) AS i
+    FROM sdep) x
+  WHERE CAST(start_ts AS DATE) + CAST(i AS INTEGER) < CAST({AS_OF} AS DATE)
+),
+got AS (SELECT refdes, date, bool_or(method NOT LIKE '%recovered%') AS live FROM sflags WHERE value = 1 GROUP BY ALL),
+n AS (
+  SELECT id, count(*) AS expected_days, count(*) FILTER (WHERE live) AS live_days,
+         count(*) FILTER (WHERE NOT live) AS recovered_only_days, count(*) FILTER (WHERE live IS NULL) AS lost_days,
+         max(date) FILTER (WHERE live IS NOT NULL) AS last_data_date
+  FROM dd LEFT JOIN got USING (refdes, date) GROUP BY id
+)
+SELECT refdes, {G} AS report_group, deployment, start_ts, end_ts, coalesce(expected_days, 0) AS expected_days,
+       coalesce(live_days, 0) AS live_days, coalesce(recovered_only_days, 0) AS recovered_only_days,
+       coalesce(lost_days, 0) AS lost_days, (live_days + recovered_only_days) / expected_days AS return_ratio,
+       last_data_date
+FROM sdep LEFT JOIN n USING (id)"""
+
+# Expected stream-days per month: available, covered by an outage note, or unexplained.
+MONTHLY_DOWNTIME_CAUSES = HISTORY + HISTORY_FLAGS + f""",
+down AS (
+  SELECT subsite, node, sensor, CAST(make_timestamp(beginDT * 1000) AS DATE) AS first_day,
+         CAST(make_timestamp(endDT * 1000) AS DATE) AS last_day
+  FROM annotations WHERE beginDT BETWEEN 1325379601000 AND epoch_ms({AS_OF}) AND qcFlag = 'not_operational'
+),
+sday AS (
+  SELECT f.*, f.value = 0 AND EXISTS (
+           SELECT 1 FROM down n WHERE n.subsite = substr(f.refdes, 1, 8)
+             AND (n.node IS NULL OR n.node = substr(f.refdes, 10, 5)) AND (n.sensor IS NULL OR n.sensor = substr(f.refdes, 16))
+             AND f.date >= n.first_day AND (n.last_day IS NULL OR f.date <= n.last_day)) AS noted
+  FROM sflags f JOIN sd USING (refdes, method, stream, date) WHERE date < CAST({AS_OF} AS DATE)
+)
+SELECT refdes, method, stream, {G} AS report_group, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(*) AS expected_days, count(*) FILTER (WHERE value = 1) AS available_days,
+       count(*) FILTER (WHERE noted) AS noted_days, count(*) FILTER (WHERE value = 0 AND NOT noted) AS unexplained_days,
+       count(*) FILTER (WHERE value = 1) / nullif(count(*) FILTER (WHERE NOT noted), 0) AS adjusted_ratio
+FROM sday GROUP BY ALL"""
+
+# Live streams without a landed record in the 24 hours before each daily run, and later landings.
+ALERT_HINDSIGHT_AUDIT = "WITH " + ",".join([RECORDS, RANGES, CATALOGS]) + f""",
+runs AS (SELECT CAST(d AS DATE) AS run_date, d + INTERVAL 8 HOUR AS run_ts
+         FROM generate_series(TIMESTAMP '2025-02-02', TIMESTAMP '2025-05-01', INTERVAL 1 DAY) t(d)),
+seen AS (
+  SELECT r.run_date, a.refdes, a.method, a.stream, bool_or(a.ingest_ts <= r.run_ts) AS in_time, min(a.ingest_ts) AS first_landed_ts
+  FROM acc a JOIN runs r ON a.event_ts >= r.run_ts - INTERVAL 24 HOUR AND a.event_ts < r.run_ts GROUP BY ALL
+)
+SELECT run_date, refdes, method, stream, {G} AS report_group, first_landed_ts IS NOT NULL AS false_alarm, first_landed_ts
+FROM (SELECT DISTINCT run_date, refdes, method, stream FROM runs, exp_now) e
+LEFT JOIN seen USING (run_date, refdes, method, stream) WHERE in_time IS NOT TRUE"""
+
+# Records outside both catalogs, or of instruments that weren't deployed at the time.
+UNEXPECTED_DELIVERIES = "WITH " + ",".join([RECORDS, RANGES, CATALOGS]) + """,
+listed AS (SELECT refdes, method, stream FROM sci UNION SELECT reference_designator, method, stream_name FROM stream_catalog),
+judged AS (
+  SELECT refdes, method, stream, event_ts,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM listed l WHERE l.refdes = a.refdes AND l.method = a.method AND l.stream = a.stream)
+              THEN 'not_in_catalog'
+              WHEN NOT EXISTS (SELECT 1 FROM dep d WHERE d.refdes = a.refdes AND d.start_ts <= a.event_ts
+                                 AND (d.end_ts IS NULL OR a.event_ts <= d.end_ts)) THEN 'not_deployed' END AS reason
+  FROM acc a
+)
+SELECT refdes, method, stream, reason, count(*) AS n_records, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM judged WHERE reason IS NOT NULL GROUP BY ALL"""
+
+# Stream-days with less than half the median record count of up to 28 earlier days.
+THIN_DELIVERY_DAYS = "WITH " + ",".join([RECORDS, RANGES, CATALOGS]) + f""",
+n AS (
+  SELECT a.refdes, a.method, a.stream, d.date, count(*) AS n_records
+  FROM acc a JOIN (SELECT DISTINCT refdes, method, stream FROM sci) s USING (refdes, method, stream)
+  JOIN days d ON d.refdes = a.refdes AND d.date = CAST(a.event_ts AS DATE)
+  WHERE d.date < CAST({AS_OF} AS DATE) GROUP BY ALL
+),
+u AS (SELECT *, median(n_records) OVER w AS usual_records, count(*) OVER w AS n_earlier FROM n
+      WINDOW w AS (PARTITION BY refdes, method, stream ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT refdes, method, stream, date, {G} AS report_group, n_records, usual_records
+FROM u WHERE n_earlier >= 7 AND n_records < 0.5 * usual_records"""
+
+REFERENCE_SQL.update(
+    {
+        "deployment_data_return": DEPLOYMENT_DATA_RETURN,
+        "monthly_downtime_causes": MONTHLY_DOWNTIME_CAUSES,
+        "alert_hindsight_audit": ALERT_HINDSIGHT_AUDIT,
+        "unexpected_deliveries": UNEXPECTED_DELIVERIES,
+        "thin_delivery_days": THIN_DELIVERY_DAYS,
+    }
+)
