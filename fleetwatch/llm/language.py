@@ -148,7 +148,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE) -> ByteNet | None:
     the ranking gets about as many rows from a table of any size. The numbers are written
     first: their table has a row per language, which its size shows, so texts stay in place.
     """
-    known = labelled.where("lang is not null")
+    known = labelled.select("doc_id", "text", "lang").where("lang is not null")
     numbers = written(known.groupBy("lang").agg(F.count("*").alias("documents")), "language-numbers")
     share = F.least(F.lit(1.0), 3.0 * per_language / F.col("documents"))
     early = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2**32)) < share * 2**32
