@@ -31,6 +31,8 @@ VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Bytes of words and ids that a worker remembers before it starts anew.
 REMEMBERED_BYTES = 96 * 1024 * 1024
+#: Bytes of text that are cut into words at a time; the words take many times that memory.
+TEXT_BYTES = 1024 * 1024
 #: Up to so many bytes, words that fail the test are merged together, longer ones alone.
 SHORT_WORD = 64
 WHITE = regex.compile(r"\s+")
@@ -268,7 +270,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary.value)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", TEXT_BYTES):
             ids = encoder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
