@@ -30,7 +30,7 @@ from fleetwatch.llm.batches import sliced
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Bytes of words and ids that a worker remembers before it starts anew.
-REMEMBERED_BYTES = 96 * 1024 * 1024
+REMEMBERED_BYTES = 32 * 1024 * 1024
 #: Bytes of text that are cut into words at a time; the words take many times that memory.
 TEXT_BYTES = 1024 * 1024
 #: Up to so many bytes, words that fail the test are merged together, longer ones alone.
