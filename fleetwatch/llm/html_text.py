@@ -98,14 +98,26 @@ class Block:
     article: bool
 
 
+@dataclass(slots=True)
+class Element:
+    """An open element; ``left_out`` marks inline ones whose text isn't part of the line they stand in."""
+
+    tag: str
+    parent: Element | None = None
+    around: bool = False
+    article: bool = False
+    left_out: bool = False
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with references decoded and white space made single spaces.
 
-    A block ends at any tag but those of ``INLINE``. Elements left open end with what
-    encloses them, and a main element also ends surroundings that can't hold one.
+    A block ends at any tag but those of ``INLINE``. Inline elements named as surroundings,
+    such as a share link, are left out of the line that they stand in. Elements left open end
+    with what encloses them, and a main element also ends surroundings that can't hold one.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags = [Element("")]
     parts: list[tuple[str, bool]] = []
     in_link, at = False, 0
 
@@ -114,37 +126,50 @@ def blocks(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
             if text:
                 linked = sum(len(t.split()) for t, link in parts if link)
-                _, around, article = open_tags[-1] if open_tags else ("", False, False)
-                found.append(Block(text, text.count(" ") + 1, linked, around, article))
+                inside = open_tags[-1]
+                while inside.left_out:
+                    inside = inside.parent
+                found.append(Block(text, text.count(" ") + 1, linked, inside.around, inside.article))
             parts.clear()
 
+    def end(tag: str) -> None:
+        for i in range(len(open_tags) - 1, 0, -1):
+            if open_tags[i].tag == tag:
+                # Blocks inside an inline element end with their own tags.
+                open_tags[i:] = [e for e in open_tags[i + 1 :] if tag in INLINE and not e.left_out]
+                break
+
     for token in TOKEN.finditer(page):
-        if token.start() > at:
+        if token.start() > at and not open_tags[-1].left_out:
             parts.append((page[at : token.start()], in_link))
         at = token.end()
         if token[3] is None:
             continue
         tag, ends = token[3].lower(), bool(token[2])
+        opens = not ends and tag not in VOID and not token[4].endswith("/")
+        inside = open_tags[-1]
         if tag == "a":
             in_link = not ends
         if tag == "br":
             parts.append((" ", False))
-        if tag in INLINE and not _names_surroundings(token[4]):
+        if tag in INLINE:
+            if ends or tag == "a":
+                end(tag)
+            if opens and (inside.left_out and tag != "a" or _names_surroundings(token[4])):
+                open_tags.append(Element(tag, open_tags[-1], True, inside.article, True))
             continue
         close()
         if ends:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
-                    break
-        elif tag not in VOID and not token[4].endswith("/") and tag not in ("p", "li", "tr", "td", "th", "dt", "dd"):
+            end(tag)
+        elif opens and tag not in ("p", "li", "tr", "td", "th", "dt", "dd"):
             if tag in MAIN:
-                while open_tags and open_tags[-1][0] in AROUND - {"aside"}:
+                while open_tags[-1].tag in AROUND - {"aside"}:
                     open_tags.pop()
-            _, around, article = open_tags[-1] if open_tags else ("", False, False)
-            surrounds = tag in AROUND and not (tag == "header" and article) or _names_surroundings(token[4])
-            open_tags.append((tag, around or (surrounds and tag not in ("html", "body")), article or tag in MAIN))
-    if at < len(page):
+            inside = open_tags[-1]
+            surrounds = tag in AROUND and not (tag == "header" and inside.article) or _names_surroundings(token[4])
+            around = inside.around or (surrounds and tag not in ("html", "body"))
+            open_tags.append(Element(tag, inside, around, inside.article or tag in MAIN))
+    if at < len(page) and not open_tags[-1].left_out:
         parts.append((page[at:], in_link))
     close()
     return found
