@@ -36,19 +36,30 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that hold what surrounds an article.
 AROUND = frozenset("nav footer aside header form menu dialog".split())
 MAIN = frozenset("article main".split())
-#: Words of class, id and role that name such surroundings.
-AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|login|masthead"
+#: Words of class, id, role and aria-label that name such surroundings.
+AROUND_WORDS = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|login|masthead"
     r"|menu|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|share|sharing"
-    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
-NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Words that leave the meaning of a name as it is: "related-posts" are surroundings, "related-work" may be a chapter.
+PLAIN_WORDS = re.compile(
+    r"\d*|a|and|area|articles?|bars?|block|body|bottom|box|buttons?|container|content|entry|fixed|form|global|icons?|inner|items?"
+    r"|left|links?|lists?|main|mobile|more|on|our|outer|page|policy|posts?|primary|right|row|secondary|section|site|sticky"
+    r"|stories|story|text|the|this|title|top|us|wrap|wrapper|your"
+)
+#: Words that say what a layout has or lacks elsewhere, as in "has-sidebar".
+LAYOUT_WORDS = frozenset("has have hide no not show with without".split())
+#: Readers' words, which can be most of a page.
+READERS = re.compile(r"comments?|disqus|replies")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NAMED = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 FEATURES = (
     "words, link density, words before, link density before, words after, link density after, in surroundings, in article"
 )
 #: Labelled blocks: the features above, then 1 for main text. Densities are shares of words in links.
+#: Surroundings are 0.5 where only a name tells them, and one that may mean something else.
 LABELLED = (
     # Articles: paragraphs, short ones and headings between them, the first and the last.
     (62, 0.0, 9, 0.0, 48, 0.0, 0, 1, 1),
@@ -59,6 +70,17 @@ LABELLED = (
     (5, 1.0, 40, 0.0, 35, 0.0, 0, 1, 1),
     (2, 0.0, 6, 1.0, 8, 0.1, 0, 1, 1),
     (150, 0.0, 4, 0.0, 9, 0.3, 0, 1, 1),
+    (2, 0.0, 3, 0.0, 0, 0.0, 0, 1, 1),
+    (7, 0.0, 40, 0.0, 0, 0.0, 0, 1, 1),
+    (9, 0.0, 30, 0.0, 2, 1.0, 0, 1, 1),
+    (3, 0.0, 2, 1.0, 4, 1.0, 0, 1, 1),
+    (2, 0.0, 20, 0.0, 3, 1.0, 0, 1, 1),
+    (4, 0.0, 5, 1.0, 0, 0.0, 0, 1, 1),
+    (5, 0.0, 1, 1.0, 2, 0.0, 0, 1, 1),
+    (8, 0.0, 4, 1.0, 0, 0.0, 0, 1, 1),
+    (60, 0.0, 3, 1.0, 0, 0.0, 0, 1, 1),
+    (2, 1.0, 3, 1.0, 2, 1.0, 0, 1, 1),
+    (12, 0.7, 20, 0.0, 0, 0.0, 0, 1, 1),
     # Pages without an article element: long text, and short text next to it.
     (55, 0.0, 4, 1.0, 61, 0.0, 0, 0, 1),
     (61, 0.1, 55, 0.0, 30, 0.0, 0, 0, 1),
@@ -77,6 +99,17 @@ LABELLED = (
     (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0),
     (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
     (7, 0.6, 30, 0.0, 0, 0.0, 0, 0, 0),
+    # Under a doubtful name, in an article or not: text and its headings are main text, links and short lines at links are not.
+    (60, 0.0, 2, 0.0, 45, 0.0, 0.5, 1, 1),
+    (2, 0.0, 50, 0.0, 60, 0.0, 0.5, 1, 1),
+    (14, 0.1, 2, 0.0, 0, 0.0, 0.5, 1, 1),
+    (55, 0.0, 2, 0.0, 48, 0.1, 0.5, 0, 1),
+    (2, 0.0, 48, 0.0, 55, 0.0, 0.5, 0, 1),
+    (1, 1.0, 50, 0.0, 1, 1.0, 0.5, 1, 0),
+    (5, 0.9, 1, 1.0, 40, 0.0, 0.5, 1, 0),
+    (2, 1.0, 20, 0.0, 180, 0.0, 0.5, 1, 0),
+    (3, 1.0, 1, 1.0, 2, 1.0, 0.5, 0, 0),
+    (3, 0.0, 50, 0.0, 1, 1.0, 0.5, 0, 0),
     # Surroundings: menus, adverts, notices, footers and readers' comments, in an article or not.
     (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0),
     (14, 0.0, 2, 1.0, 9, 0.0, 1, 0, 0),
@@ -86,6 +119,13 @@ LABELLED = (
     (25, 0.0, 70, 0.0, 31, 0.0, 1, 1, 0),
     (66, 0.0, 25, 0.0, 18, 0.0, 1, 1, 0),
     (4, 1.0, 70, 0.0, 3, 1.0, 1, 1, 0),
+    (5, 1.0, 40, 0.0, 35, 0.0, 1, 1, 0),
+    (2, 1.0, 20, 0.0, 180, 0.0, 1, 1, 0),
+    (3, 0.0, 48, 0.1, 70, 0.0, 1, 1, 0),
+    (150, 0.0, 4, 0.0, 9, 0.3, 1, 1, 0),
+    (55, 0.0, 4, 1.0, 61, 0.0, 1, 0, 0),
+    (6, 0.0, 3, 0.0, 55, 0.0, 1, 0, 0),
+    (90, 0.2, 0, 0.0, 0, 0.0, 1, 0, 0),
 )
 
 
@@ -94,19 +134,27 @@ class Block:
     text: str
     words: int
     linked: int
-    around: bool
+    around: float
     article: bool
 
 
 @dataclass(slots=True)
 class Element:
-    """An open element; ``left_out`` marks inline ones whose text isn't part of the line they stand in."""
+    """An element with what it is by its tag and by its name.
+
+    ``left_out`` marks inline ones whose text isn't part of the line they stand in. ``words``
+    counts those outside links, and ``leads`` tells that a first heading or an article is inside.
+    """
 
     tag: str
     parent: Element | None = None
-    around: bool = False
+    around: float = 0.0
     article: bool = False
     left_out: bool = False
+    named: float = 0.0
+    readers: bool = False
+    words: int = 0
+    leads: bool = False
 
 
 def blocks(page: str) -> list[Block]:
@@ -116,8 +164,9 @@ def blocks(page: str) -> list[Block]:
     such as a share link, are left out of the line that they stand in. Elements left open end
     with what encloses them, and a main element also ends surroundings that can't hold one.
     """
-    found: list[Block] = []
+    found: list[tuple[Block, Element]] = []
     open_tags = [Element("")]
+    elements = open_tags.copy()
     parts: list[tuple[str, bool]] = []
     in_link, at = False, 0
 
@@ -129,7 +178,9 @@ def blocks(page: str) -> list[Block]:
                 inside = open_tags[-1]
                 while inside.left_out:
                     inside = inside.parent
-                found.append(Block(text, text.count(" ") + 1, linked, inside.around, inside.article))
+                block = Block(text, text.count(" ") + 1, linked, 0.0, inside.article)
+                inside.words += max(block.words - linked, 0)
+                found.append((block, inside))
             parts.clear()
 
     def end(tag: str) -> None:
@@ -155,8 +206,9 @@ def blocks(page: str) -> list[Block]:
         if tag in INLINE:
             if ends or tag == "a":
                 end(tag)
-            if opens and (inside.left_out and tag != "a" or _names_surroundings(token[4])):
-                open_tags.append(Element(tag, open_tags[-1], True, inside.article, True))
+            if opens and (inside.left_out and tag != "a" or _named(tag, token[4], inside.article)[0] == 1):
+                open_tags.append(Element(tag, open_tags[-1], 1.0, inside.article, True))
+                elements.append(open_tags[-1])
             continue
         close()
         if ends:
@@ -166,17 +218,71 @@ def blocks(page: str) -> list[Block]:
                 while open_tags[-1].tag in AROUND - {"aside"}:
                     open_tags.pop()
             inside = open_tags[-1]
-            surrounds = tag in AROUND and not (tag == "header" and inside.article) or _names_surroundings(token[4])
-            around = inside.around or (surrounds and tag not in ("html", "body"))
-            open_tags.append(Element(tag, inside, around, inside.article or tag in MAIN))
+            element = Element(tag, inside, article=inside.article or tag in MAIN, leads=tag in ("h1", "article"))
+            element.around = float(tag in AROUND and not (tag == "header" and inside.article))
+            if tag not in ("html", "body", "main"):
+                element.named, element.readers = _named(tag, token[4], inside.article)
+            open_tags.append(element)
+            elements.append(element)
     if at < len(page) and not open_tags[-1].left_out:
         parts.append((page[at:], in_link))
     close()
-    return found
+    _settle(elements)
+    for block, inside in found:
+        block.around = inside.around
+    return [block for block, _ in found]
+
+
+def _settle(elements: list[Element]) -> None:
+    """Let ``around`` of each element, parents first in the list, also tell what encloses it.
+
+    Names don't count for an element that holds most of the page's words, readers' aside, with its
+    heading or article, as layouts are named after their parts too. The page's one main element is never
+    inside surroundings that only a name tells.
+    """
+    for element in reversed(elements[1:]):
+        if not element.readers:
+            element.parent.words += element.words
+            element.parent.leads |= element.leads
+    by_tag = {id(elements[0]): 0.0}
+    for element in elements[1:]:
+        tagged = by_tag[id(element)] = max(by_tag[id(element.parent)], element.around)
+        layout = element.leads and not element.readers and 2 * element.words > elements[0].words
+        outer = tagged if element.tag == "main" else element.parent.around
+        element.around = max(tagged, outer, 0.0 if layout else element.named)
 
 
-def _names_surroundings(attributes: str) -> bool:
-    return "=" in attributes and any(AROUND_NAMES.search(a or b or c) for a, b, c in NAMED.findall(attributes))
+def _named(tag: str, attributes: str, article: bool) -> tuple[float, bool]:
+    """How surely an element's names tell surroundings (0, 0.5 or 1), and whether of readers' words.
+
+    An id of a heading only repeats its text. An article or a table has headers of its own.
+    """
+    sure, readers = 0.0, False
+    if "=" in attributes:
+        for kind, a, b, c in NAMED.findall(attributes):
+            kind, value = kind.lower(), (a or b or c).lower()
+            if kind == "id" and tag in HEADINGS:
+                continue
+            for name in value.split() if kind == "class" else [value]:
+                weight, header, of_readers = _weigh(kind == "class", name)
+                if not (header and (article or tag in HEADINGS or tag in ("tr", "td", "th"))):
+                    sure, readers = max(sure, weight), readers or of_readers
+    return sure, readers
+
+
+@lru_cache(maxsize=4096)
+def _weigh(is_class: bool, name: str) -> tuple[float, bool, bool]:
+    """How surely one name tells surroundings, whether only as a header, and whether readers' words.
+
+    It is sure if nothing else is named, or if a class ends with it: "acme-sidebar" is a
+    sidebar, but the section "market-share" shares nothing. Anything can be a widget.
+    """
+    words = [w for w in re.split(r"[\s_-]+", name) if not PLAIN_WORDS.fullmatch(w)]
+    told = [w for w in words if AROUND_WORDS.fullmatch(w)]
+    if not told or LAYOUT_WORDS.intersection(words):
+        return 0.0, False, False
+    sure = told != ["widget"] and (len(told) == len(words) or is_class and words[-1] == told[-1] != "widget")
+    return (1.0 if sure else 0.5), set(told) == {"header"}, any(READERS.fullmatch(w) for w in told)
 
 
 def features(found: list[Block]) -> np.ndarray:
