@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from fleetwatch.llm.batches import sliced
 from fleetwatch.llm.trees import Node, grow, predict
 
-#: Elements whose content is never text of the page.
+#: Elements whose content is never text of the page. Pictures and formulas can end in their own tag.
 HIDDEN = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^<>"'/]|/(?!>)|"[^"]*"|'[^']*')*+/>"""
+    rf"|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?\Z""",
     re.DOTALL | re.IGNORECASE,
 )
