@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -34,6 +34,24 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may lack an end tag: those that a new one ends too, and those outside which none is looked for.
+IMPLIED = {
+    tag: (frozenset(ends.split()), frozenset(within.split()))
+    for tags, ends, within in (
+        ("p", "p", "table caption td th"),
+        ("li", "li", "ul ol menu"),
+        ("dt dd", "dt dd", "dl"),
+        ("td th", "td th", "tr table"),
+        ("tr", "tr", "table"),
+        ("thead tbody tfoot", "thead tbody tfoot tr", "table"),
+    )
+    for tag in tags.split()
+}
+#: Elements that can't stand in a paragraph and so end it.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4"
+    " h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
 #: Elements that hold what surrounds an article.
 AROUND = frozenset("nav footer aside header form menu dialog".split())
 MAIN = frozenset("article main".split())
@@ -184,11 +202,13 @@ def blocks(page: str) -> list[Block]:
                 found.append((block, inside))
             parts.clear()
 
-    def end(tag: str) -> None:
+    def end(tags: Collection[str], within: Collection[str] = ()) -> None:
         for i in range(len(open_tags) - 1, 0, -1):
-            if open_tags[i].tag == tag:
+            if open_tags[i].tag in within:
+                break
+            if open_tags[i].tag in tags:
                 # Blocks inside an inline element end with their own tags.
-                open_tags[i:] = [e for e in open_tags[i + 1 :] if tag in INLINE and not e.left_out]
+                open_tags[i:] = [e for e in open_tags[i + 1 :] if open_tags[i].left_out and not e.left_out]
                 break
 
     for token in TOKEN.finditer(page):
@@ -206,18 +226,27 @@ def blocks(page: str) -> list[Block]:
             parts.append((" ", False))
         if tag in INLINE:
             if ends or tag == "a":
-                end(tag)
+                end((tag,))
             if opens and (inside.left_out and tag != "a" or _named(tag, token[4], inside.article)[0] == 1):
                 open_tags.append(Element(tag, open_tags[-1], 1.0, inside.article, True))
                 elements.append(open_tags[-1])
             continue
         close()
         if ends:
-            end(tag)
-        elif opens and tag not in ("p", "li", "tr", "td", "th", "dt", "dd"):
+            end((tag,), IMPLIED[tag][1] if tag in IMPLIED else ())
+            continue
+        if tag in IMPLIED:
+            end(*IMPLIED[tag])
+        if tag in ENDS_PARAGRAPH:
+            end(*IMPLIED["p"])
+        if opens:
             if tag in MAIN:
-                while open_tags[-1].tag in AROUND - {"aside"}:
-                    open_tags.pop()
+                i = len(open_tags)
+                while open_tags[i - 1].tag in IMPLIED:
+                    i -= 1
+                while open_tags[i - 1].tag in AROUND - {"aside"}:
+                    i -= 1
+                    del open_tags[i:]
             inside = open_tags[-1]
             element = Element(tag, inside, article=inside.article or tag in MAIN, leads=tag in ("h1", "article"))
             element.around = float(tag in AROUND and not (tag == "header" and inside.article))
@@ -237,9 +266,9 @@ def blocks(page: str) -> list[Block]:
 def _settle(elements: list[Element]) -> None:
     """Let ``around`` of each element, parents first in the list, also tell what encloses it.
 
-    Names don't count for an element that holds most of the page's words, readers' aside, with its
-    heading or article, as layouts are named after their parts too. The page's one main element is never
-    inside surroundings that only a name tells.
+    Names don't count for an element that holds most of the page's words, readers' aside, with
+    its heading or article, as layouts are named after their parts too. The page's one main
+    element is never inside surroundings that only a name tells.
     """
     for element in reversed(elements[1:]):
         if not element.readers:
