@@ -22,8 +22,10 @@ from fleetwatch.llm.tables import written
 
 SIMILARITY = 0.9
 TARGET_RECALL = 0.995
-#: Distinct vectors that the codebooks and the number of visits are fitted on.
-SAMPLE = 8192
+#: Distinct vectors that the codebooks are fitted on, and those of them whose neighbours are looked for among all.
+SAMPLE, QUERIES = 8192, 2048
+#: Pairs that a measured recall needs at least.
+LEAST_PAIRS = 200
 #: Vectors per cell that the size of the codebooks aims at, and their largest size.
 CELL_ROWS = 64
 MAX_CENTROIDS = 512
@@ -80,29 +82,64 @@ def centroids(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int
     return book
 
 
-def fit(unit: np.ndarray, rows: int, similarity: float = SIMILARITY, seed: int = 5) -> MultiIndex:
-    """An index for ``rows`` vectors from a sample of them.
-
-    Every similar pair in the sample tells how many cells one of its vectors must visit to
-    reach the other's. The visits cover ``TARGET_RECALL`` of the pairs, and twice that
-    number guards against pairs that the sample lacks.
-    """
+def fit(unit: np.ndarray, rows: int, seed: int = 5) -> MultiIndex:
+    """An index for ``rows`` vectors, with codebooks from a sample of them."""
     rng, half = np.random.default_rng(seed), unit.shape[1] // 2
     k = min(max(math.isqrt(rows // CELL_ROWS), 2), MAX_CENTROIDS)
-    index = MultiIndex(centroids(unit[:, :half], k, rng), centroids(unit[:, half:], k, rng))
-    cells = index.nearest(unit, MAX_VISITS)
-    needed = []
-    for start in range(0, len(unit), 512):
-        x, y = np.nonzero(unit[start : start + 512] @ unit.T >= similarity)
-        x += start
-        x, y = x[x < y], y[x < y]
-        there, back = cells[x] == cells[y, :1], cells[y] == cells[x, :1]
-        either = there | back
-        needed.append(np.where(either.any(axis=1), either.argmax(axis=1) + 1, MAX_VISITS))
-    needed = np.concatenate(needed)
-    visits = 2 * math.ceil(np.quantile(needed, TARGET_RECALL)) if len(needed) else MIN_VISITS
-    index.visits = min(max(visits, MIN_VISITS), MAX_VISITS, cells.shape[1])
-    return index
+    return MultiIndex(centroids(unit[:, :half], k, rng), centroids(unit[:, half:], k, rng))
+
+
+def visits_to_meet(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many cells the vectors of each pair must visit until one reaches the other's own cell."""
+    either = (x == y[:, :1]) | (y == x[:, :1])
+    return np.where(either.any(axis=1), either.argmax(axis=1) + 1, MAX_VISITS)
+
+
+def _neighbours(distinct: DataFrame, index: MultiIndex, ids: np.ndarray, unit: np.ndarray, similarity: float) -> pd.DataFrame:
+    """The ``visits`` to meet that some query vectors need for their ``n`` neighbours among all rows."""
+    shared = distinct.sparkSession.sparkContext.broadcast((index, ids, unit.astype(np.float32), index.nearest(unit, MAX_VISITS)))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, ids, queries, cells = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                part = batch.iloc[start : start + BLOCK_ROWS]
+                rows = unit_vectors(part["embedding"])
+                x, q = np.nonzero(rows.astype(np.float32) @ queries.T >= similarity)
+                other = part["vec_id"].to_numpy()[x] != ids[q]
+                x, q = x[other], q[other]
+                near, place = np.unique(x, return_inverse=True)
+                if len(near):
+                    own = index.nearest(rows[near], MAX_VISITS)
+                    # In slices, as each row of a large group is near many queries.
+                    needed = [visits_to_meet(own[place[i : i + 65536]], cells[q[i : i + 65536]]) for i in range(0, len(q), 65536)]
+                    found = pd.DataFrame({"query": ids[q], "visits": np.concatenate(needed)})
+                    yield found.groupby(["query", "visits"]).size().reset_index(name="n")
+
+    found = distinct.select("vec_id", "embedding").mapInPandas(run, "query long, visits long, n long")
+    return found.groupBy("query", "visits").agg(F.sum("n").alias("n")).toPandas()
+
+
+def visits_for_recall(found: pd.DataFrame, index: MultiIndex, unit: np.ndarray, similarity: float, seed: int = 5) -> int:
+    """The visits that reach ``TARGET_RECALL`` of the neighbours found, both over all and over the mean vector.
+
+    The second keeps a large group from speaking for all others. Where neighbours are too rare
+    to measure by, made ones at the lowest similarity, the hardest to meet, stand in for them.
+    Twice the number guards against what the queries lack.
+    """
+    needed, n = found["visits"].to_numpy(), found["n"].to_numpy(dtype=float)
+    share = n / found.groupby("query")["n"].transform("sum").to_numpy(dtype=float)
+    if found["query"].nunique() < LEAST_PAIRS:
+        start = np.resize(unit, (LEAST_PAIRS, unit.shape[1]))
+        aside = np.random.default_rng(seed).normal(size=start.shape)
+        aside -= (aside * start).sum(axis=1, keepdims=True) * start
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        made = similarity * start + math.sqrt(max(1 - similarity**2, 0)) * aside
+        more = visits_to_meet(index.nearest(start, MAX_VISITS), index.nearest(made, MAX_VISITS))
+        needed, n, share = (np.concatenate(pair) for pair in ((needed, more), (n, np.ones(len(more))), (share, np.ones(len(more)))))
+    order = np.argsort(needed, kind="stable")
+    reached = [needed[order][np.searchsorted(np.cumsum(w[order]), TARGET_RECALL * w.sum())] for w in (n, share)]
+    return int(min(max(2 * max(reached), MIN_VISITS), MAX_VISITS, len(index.first) * len(index.second)))
 
 
 def compare(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
@@ -179,12 +216,18 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     distinct = written(
         rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors-distinct"
     )
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vec_id", "embedding").toPandas()
     if not len(sample):
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    length = int(sample.map(len).mode()[0])
+    lengths = sample["embedding"].map(len)
+    length = int(lengths.mode()[0])
+    sample = sample[lengths == length]
     distinct = distinct.where(F.size("embedding") == length)
-    index = fit(unit_vectors(sample[sample.map(len) == length]), distinct.count(), similarity)
+    unit = unit_vectors(sample["embedding"])
+    index = fit(unit, distinct.count())
+    queries = unit[:QUERIES]
+    found = _neighbours(distinct, index, sample["vec_id"].to_numpy()[:QUERIES], queries, similarity)
+    index.visits = visits_for_recall(found, index, queries, similarity)
     met = _meetings(written(_in_cells(distinct, index), "vectors-cells"))
     found = written(
         met.groupBy("cell", "i", "j").applyInPandas(lambda g: compare(g, similarity), "vec_id long, n long, linked long"),
