@@ -50,6 +50,10 @@ NEW_ALERT_SECTIONS = (
 GLOBAL_RANGE_TEST = "dataqc_globalrangetest_minmax"
 RANGE_MIN_SETTING = "dat_min"
 RANGE_MAX_SETTING = "dat_max"
+SPIKE_TEST = "dataqc_spiketest"
+SPIKE_SETTING = "acc"
+STUCK_TEST = "dataqc_stuckvaluetest"
+STUCK_SETTING = "num"
 NOT_OPERATIONAL = "not_operational"
 
 DEFAULT_AS_OF = datetime(2025, 5, 1, 8, 0, 0, tzinfo=timezone.utc)
@@ -66,7 +70,6 @@ class MonitorConfig:
     method_families: tuple = METHOD_FAMILIES
     audiences: dict = field(default_factory=lambda: dict(AUDIENCES))
     threshold_percent: float = 50.0
-    lookback_hours: int = 24
     guard_seconds: int = 5
     history_sample_cap: int = 50
     science_sample_cap: int = 1000

@@ -139,7 +139,7 @@ def method_type(method="method", families: tuple = METHOD_FAMILIES) -> Column:
 
 # ---------------------------------------------------------------- readings
 
-_SPECIAL_QUOTED = r'^"([+-]?(NaN|Infinity|INF))"$'
+_PLAIN_NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def first_valid(arr) -> Column:
@@ -147,21 +147,18 @@ def first_valid(arr) -> Column:
     return F.get(F.filter(col(arr), lambda x: x.isNotNull() & ~F.isnan(x)), 0)
 
 
-def reading_is_vector(raw) -> Column:
-    return F.ltrim(col(raw)).startswith("[")
+def reading_elements(raw) -> Column:
+    """The numbers of a payload field that is a JSON array; null if it is anything else."""
+    return F.try_variant_get(col(raw), "$", "array<double>")
 
 
-def reading_value(raw) -> Column:
-    """Numeric value of one payload field kept as JSON text.
+def reading_number(raw) -> Column:
+    """The number that a payload field is, a bare NaN included; null if it is anything else.
 
-    Numbers become doubles, a bare NaN stays NaN, null and strings give null, and an
-    array gives its first valid element.
+    Text and truth values would convert, so the field's own type decides.
     """
     raw = col(raw)
-    vector = first_valid(F.from_json(raw, "array<double>"))
-    special = F.regexp_extract(raw, _SPECIAL_QUOTED, 1)
-    scalar = F.when(special != F.lit(""), special.try_cast("double")).otherwise(raw.try_cast("double"))
-    return F.when(reading_is_vector(raw), vector).otherwise(scalar)
+    return F.when(~F.schema_of_variant(raw).isin("STRING", "BOOLEAN"), F.try_variant_get(raw, "$", "double"))
 
 
 def is_number(c) -> Column:
@@ -170,9 +167,12 @@ def is_number(c) -> Column:
 
 
 def parse_number_text(c) -> Column:
-    """Setting text to double: trimmed; blank, unreadable or NaN text gives null."""
-    v = F.trim(col(c)).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    """Setting text to double: a plain decimal number, white space around it aside.
+
+    Anything else gives null: blank text, ``NaN``, and forms that only a programming
+    language reads as numbers, such as ``5d`` or ``0x1p3``.
+    """
+    return F.regexp_extract(col(c), _PLAIN_NUMBER, 1).try_cast("double")
 
 
 # ---------------------------------------------------------------- joins

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import NOT_OPERATIONAL
@@ -45,20 +45,27 @@ def noted_days(instrument_days: DataFrame, notes: DataFrame, as_of) -> DataFrame
     A note counts from the date it begins to the date it ends, both included; an open one
     counts up to ``as_of``.
     """
-    outages = notes.where(F.col("qc_flag") == NOT_OPERATIONAL).select(
-        F.col("subsite").alias("n_subsite"),
-        F.col("node").alias("n_node"),
-        F.col("sensor").alias("n_sensor"),
-        utc_date("begin_ts").alias("n_first"),
-        F.coalesce(utc_date("end_ts"), date_lit(to_utc(as_of).date())).alias("n_last"),
-    )
-    covers = (
-        (refdes_subsite() == F.col("n_subsite"))
-        & (F.col("n_node").isNull() | (F.col("n_node") == refdes_node()))
-        & (F.col("n_sensor").isNull() | (F.col("n_sensor") == refdes_sensor()))
-        & F.col("date").between(F.col("n_first"), F.col("n_last"))
+    last = F.coalesce(utc_date("end_ts"), date_lit(to_utc(as_of).date()))
+    covers = _covers_instrument() & F.col("date").between(utc_date("begin_ts"), last)
+    return instrument_days.select("refdes", "date").distinct().join(_outages(notes), covers, "left_semi")
+
+
+def noted_periods(instruments: DataFrame, notes: DataFrame) -> DataFrame:
+    """``refdes`` with ``begin_ts`` and ``end_ts`` of every outage note, open or closed, that covers it."""
+    return instruments.join(_outages(notes), _covers_instrument()).select("refdes", "begin_ts", "end_ts")
+
+
+def _outages(notes: DataFrame) -> DataFrame:
+    return notes.where(F.col("qc_flag") == NOT_OPERATIONAL).select("subsite", "node", "sensor", "begin_ts", "end_ts")
+
+
+def _covers_instrument() -> Column:
+    """Whether a note on a subsite, a node or a sensor holds for ``refdes``."""
+    return (
+        (refdes_subsite() == F.col("subsite"))
+        & (F.col("node").isNull() | (F.col("node") == refdes_node()))
+        & (F.col("sensor").isNull() | (F.col("sensor") == refdes_sensor()))
     )
-    return instrument_days.select("refdes", "date").distinct().join(outages, covers, "left_semi")
 
 
 def triage(missing: DataFrame, covered: DataFrame) -> DataFrame:

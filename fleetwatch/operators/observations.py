@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import CLOCK_FIELDS
-from fleetwatch.functions.columns import is_number, reading_is_vector, reading_value, utc_date
+from fleetwatch.functions.columns import first_valid, is_number, reading_elements, reading_number, utc_date
 from fleetwatch.sources.records import clock_column
 
 RECORD_KEY = ["record_id", "refdes", "method", "stream"]
-PAYLOAD_SCHEMA = "map<string,string>"
+#: Values keep their JSON type, so that a quoted number isn't taken for a reading.
+PAYLOAD_SCHEMA = "map<string,variant>"
 
 
 def _items(clocks) -> F.Column:
@@ -26,33 +27,39 @@ def _items(clocks) -> F.Column:
             F.struct(
                 F.lit(c).alias("parameter"),
                 F.col(clock_column(c)).alias("obs_ts"),
-                F.lit(None).cast("string").alias("raw"),
+                F.lit(None).cast("double").alias("value"),
+                F.lit(None).cast("int").alias("n_elements"),
                 F.lit(True).alias("is_clock"),
             )
             for c in clocks
         ]
     )
     markers = F.filter(markers, lambda m: m["obs_ts"].isNotNull())
-    readings = F.transform(
+    # Reading the values here, once per field, keeps arrays and text out of the rows.
+    fields = F.transform(
         F.map_entries(F.from_json("payload", PAYLOAD_SCHEMA)),
-        lambda e: F.struct(
-            e["key"].alias("parameter"),
+        lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"), reading_elements(e["value"]).alias("elements")),
+    )
+    readings = F.transform(
+        fields,
+        lambda f: F.struct(
+            f["key"].alias("parameter"),
             F.col("event_ts").alias("obs_ts"),
-            e["value"].alias("raw"),
+            F.when(f["elements"].isNull(), reading_number(f["value"])).otherwise(first_valid(f["elements"])).alias("value"),
+            F.when(f["elements"].isNotNull(), F.size(f["elements"])).alias("n_elements"),
             F.lit(False).alias("is_clock"),
         ),
     )
-    no_readings = F.array().cast("array<struct<parameter:string,obs_ts:timestamp,raw:string,is_clock:boolean>>")
-    return F.concat(markers, F.coalesce(readings, no_readings))
+    return F.concat(markers, F.coalesce(readings, F.slice(markers, 1, 0)))
 
 
 def exploded_observations(records: DataFrame, ranges: DataFrame, carry=(), clocks=CLOCK_FIELDS) -> DataFrame:
-    """Observation rows with their raw JSON text and range bounds.
+    """Observation rows with their range bounds; ``n_elements`` is null unless a reading is an array.
 
     ``carry`` names extra record columns (such as a slice key) to keep on every row.
     """
     carry = list(carry)
-    items = records.select(*RECORD_KEY, *carry, F.inline(_items(clocks)))
+    items = records.select(*RECORD_KEY, *carry, F.inline_outer(_items(clocks)))
     bounds = ranges.select(
         "refdes", "parameter", F.lit(False).alias("is_clock"), F.lit(True).alias("ranged"), "min_value", "max_value"
     )
@@ -63,8 +70,8 @@ def exploded_observations(records: DataFrame, ranges: DataFrame, carry=(), clock
         "parameter",
         "obs_ts",
         utc_date("obs_ts").alias("obs_date"),
-        "raw",
-        F.when(F.col("is_clock"), F.lit(None).cast("double")).otherwise(reading_value("raw")).alias("value"),
+        "value",
+        "n_elements",
         "is_clock",
         "min_value",
         "max_value",
@@ -81,10 +88,10 @@ def observations(records: DataFrame, ranges: DataFrame, clocks=CLOCK_FIELDS) ->
 def vector_readings(records: DataFrame, ranges: DataFrame, clocks=CLOCK_FIELDS) -> DataFrame:
     """Array-valued readings with their length and first valid element."""
     obs = exploded_observations(records, ranges, clocks=clocks)
-    return obs.where(~F.col("is_clock") & reading_is_vector("raw")).select(
+    return obs.where("n_elements is not null").select(
         *RECORD_KEY,
         "parameter",
-        F.size(F.from_json("raw", "array<double>")).cast("int").alias("n_elements"),
+        "n_elements",
         "value",
     )
 
@@ -105,7 +112,7 @@ def passes(open_bounds: bool = False) -> F.Column:
 def checked_observations(records: DataFrame, ranges: DataFrame, carry=(), open_bounds: bool = False, clocks=CLOCK_FIELDS) -> DataFrame:
     """Observation rows with bounds and the outcome of the range test (markers pass)."""
     obs = exploded_observations(records, ranges, carry=carry, clocks=clocks)
-    return obs.withColumn("passed", passes(open_bounds)).drop("raw")
+    return obs.withColumn("passed", passes(open_bounds)).drop("n_elements")
 
 
 def range_check(records: DataFrame, ranges: DataFrame, open_bounds: bool = False, clocks=CLOCK_FIELDS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.config import CLOCK_FIELDS
-from fleetwatch.functions.columns import MICROS_PER_SECOND, join_on, micros_of_day, ts_lit, utc_date
+from fleetwatch.functions.columns import MICROS_PER_SECOND, epoch_micros, micros_of_day, utc_date
 
 STREAM_KEY = ["refdes", "method", "stream"]
 
@@ -35,21 +35,7 @@ def day_slices(records: DataFrame, stream_days: DataFrame, guard_seconds: int =
     return dated.join(days, STREAM_KEY + ["slice_date"], "left_semi")
 
 
-def lookback_window(records: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    """Records with ``as_of - hours <= event_ts < as_of`` that had landed by ``as_of``."""
-    lo = ts_lit(_minus_hours(as_of, hours))
-    return records.where(
-        (F.col("event_ts") >= lo) & (F.col("event_ts") < ts_lit(as_of)) & (F.col("ingest_ts") <= ts_lit(as_of))
-    )
-
-
-def _minus_hours(as_of, hours):
-    from fleetwatch.functions.columns import shift
-
-    return shift(as_of, hours=-hours)
-
-
-def run_windows(records: DataFrame, first_as_of, n_runs: int, hours: int = 24, late: bool = False) -> DataFrame:
+def run_windows(records: DataFrame, first_as_of, n_runs: int, late: bool = False) -> DataFrame:
     """Tag records with the daily run whose lookback window holds them.
 
     Runs are at ``first_as_of + i days`` for ``i < n_runs``; run ``i`` sees records with
@@ -57,10 +43,6 @@ def run_windows(records: DataFrame, first_as_of, n_runs: int, hours: int = 24, l
     daily runs and a 24-hour lookback each record falls in at most one run, so this is a
     column, not a join. With ``late``, records that landed after their run are kept too.
     """
-    from fleetwatch.functions.columns import epoch_micros
-
-    if hours != 24:
-        raise ValueError("run_windows tags daily runs with a 24-hour lookback")
     day = 86_400 * MICROS_PER_SECOND
     origin = epoch_micros(first_as_of) - day
     idx = F.floor((F.unix_micros("event_ts") - F.lit(origin)) / F.lit(day)).cast("int")

@@ -31,12 +31,11 @@ RUN = "run"
 
 def windowed_records(fleet: Fleet, first_as_of, n_runs: int, expected_streams: DataFrame) -> DataFrame:
     """Accepted records of expected streams tagged with their run, landed by that run."""
-    hours = fleet.config.lookback_hours
     last_as_of = shift(first_as_of, days=n_runs - 1)
     recs = fleet.records(
-        landed_by=last_as_of, event_from=shift(first_as_of, hours=-hours), event_to=last_as_of, dedupe=False
+        landed_by=last_as_of, event_from=shift(first_as_of, hours=-24), event_to=last_as_of, dedupe=False
     )
-    tagged = scoring.run_windows(recs, first_as_of, n_runs, hours)
+    tagged = scoring.run_windows(recs, first_as_of, n_runs)
     return one_per_record(tagged.join(expected_streams, STREAM_KEY, "left_semi"))
 
 

@@ -29,6 +29,26 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else default_output(spark, name)
 
 
+# ================================================================ ingest
+
+
+def records_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the accepted records, and beside them the rejected ones; returns the accepted ones.
+
+    Both tables are partitioned by landing date. A run replaces the dates that it reads, so a
+    rerun adds no duplicates and other dates stay.
+    """
+    out = _out(spark, out_dir, "records")
+    records_quarantine(spark, base_dir, out)
+    return tables.stored_records(q.records_ingest(spark, base_dir), f"{out}/accepted")
+
+
+def records_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return the records without a clock, as ``records_ingest`` does."""
+    out = _out(spark, out_dir, "records")
+    return tables.stored_records(q.records_quarantine(spark, base_dir), f"{out}/rejected")
+
+
 # ================================================================ History
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import (
@@ -10,6 +10,10 @@ from fleetwatch.config import (
     GLOBAL_RANGE_TEST,
     RANGE_MAX_SETTING,
     RANGE_MIN_SETTING,
+    SPIKE_SETTING,
+    SPIKE_TEST,
+    STUCK_SETTING,
+    STUCK_TEST,
     MonitorConfig,
 )
 from fleetwatch.functions.columns import compose_refdes, epoch_micros, parse_number_text
@@ -66,6 +70,28 @@ def global_ranges(qc_settings: DataFrame) -> DataFrame:
     )
 
 
+def spike_and_stuck_settings(qc_settings: DataFrame) -> DataFrame:
+    """``acc`` of the spike test and ``num`` of the stuck-value test per instrument and parameter.
+
+    Only values above 0 count, the smallest of several; a test without any has a null.
+    """
+    pk = F.col("qcParameterPK")
+    value = parse_number_text("value")
+
+    def smallest(test: str, setting: str) -> Column:
+        wanted = (pk["qcId"] == test) & (pk["parameter"] == setting) & (value > 0)
+        return F.min(F.when(wanted, value)).alias(setting)
+
+    return (
+        qc_settings.where(pk["qcId"].isin(SPIKE_TEST, STUCK_TEST))
+        .groupBy(
+            compose_refdes(pk["refDes"]["subsite"], pk["refDes"]["node"], pk["refDes"]["sensor"]).alias("refdes"),
+            pk["streamParameter"].alias("parameter"),
+        )
+        .agg(smallest(SPIKE_TEST, SPIKE_SETTING), smallest(STUCK_TEST, STUCK_SETTING))
+    )
+
+
 def _deployment_rows(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("referenceDesignator").alias("refdes"),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from fleet_builder import build, ms, ranged, record
 from fleetwatch.operators import scoring
 from fleetwatch.operators.issues import run_transitions
+from fleetwatch.plans import jobs
 from fleetwatch.plans import queries as Q
+from fleetwatch.sinks import tables
 
 A = "RS01ABCD-NODE1-01-CTDXYZ001"  # 27 characters, sensor part holds '-'
 B = "RS01ABCD-NODE2-02-OPTXYZ002"
@@ -273,3 +275,42 @@ def test_silent_spells_are_runs_of_undelivered_deployed_days(spark, fleet_dir):
         (A, "s1", date(2024, 1, 25), date(2024, 1, 26), 2),
         (B, "s2", date(2024, 1, 28), date(2024, 1, 29), 2),
     ]
+
+
+def test_quoted_readings_are_no_numbers(spark, fleet_dir):
+    quoted = {"a": '"5"', "b": '"NaN"', "c": '"[7,8]"', "d": "NaN", "e": "[NaN, 7]", "f": "true", "g": "1e1"}
+    d = fleet_dir(
+        sensor_records=[record(1, A, "streamed", "s", time="2024-01-02T01:00:00Z", **{k: f"raw:{v}" for k, v in quoted.items()})],
+        qc_settings=[row for k in quoted for row in ranged(A, k, 0, 20)],
+    )
+    found = {r.parameter: r.value for r in Q.observations(spark, d).where("not is_clock").collect()}
+    assert {k: str(v) for k, v in found.items()} == {
+        "a": "None", "b": "None", "c": "None", "d": "nan", "e": "7.0", "f": "None", "g": "10.0"
+    }
+    assert rows(Q.range_check(spark, d).where("passed and value is not null"), "parameter") == [("e",), ("g",)]
+    assert rows(Q.vector_readings(spark, d), "parameter", "n_elements") == [("e", 2)]
+
+
+def test_only_plain_numbers_are_settings(spark, fleet_dir):
+    texts = ["5d", "1.5f", "0x1p3", "Infinity", "\t-.5 ", "+2.", "3e2"]
+    d = fleet_dir(qc_settings=[row for i, t in enumerate(texts) for row in ranged(A, f"p{i}", t, None)])
+    assert [r[1] for r in rows(Q.global_ranges(spark, d), "parameter", "min_value")] == [None] * 4 + [-0.5, 2.0, 300.0]
+
+
+def test_exported_names_come_back_as_they_were(spark, tmp_path):
+    names = [" temp ", "", None, 'a "b", c', "back\\slash\\", "two\nlines", '"', "\\", "null"]
+    schema = "level string, report_group string, refdes string, method_type string, method string, stream string, parameter string, date date, value int"
+    levels = spark.createDataFrame([("parameter", "RS", A, None, "m", "s", n, date(2024, 1, 2), i) for i, n in enumerate(names)], schema)
+    tables.write_availability(levels, str(tmp_path / "out"), date(2024, 1, 3))
+    found = {r.value: r.parameter for r in tables.read_availability(spark, str(tmp_path / "out")).collect()}
+    assert [found[i] for i in range(len(names))] == names
+
+
+def test_stored_records_stay_the_same_in_a_rerun(spark, fleet_dir, tmp_path):
+    recs = [record(i, A, "streamed", "s", time=f"2024-01-02T0{i}:00:00Z" if i else None, ingest=f"2024-01-0{i + 1}T00:00:00Z") for i in range(4)]
+    d = fleet_dir(sensor_records=recs + recs[:2])
+    for _ in range(2):
+        stored = jobs.records_ingest(spark, d, str(tmp_path / "records"))
+        assert stored.columns == Q.records_ingest(spark, d).columns
+        assert rows(stored, "record_id") == [(1,), (2,), (3,)]
+        assert rows(spark.read.parquet(str(tmp_path / "records/rejected")), "record_id", "reason") == [(0, "no_clock")]
