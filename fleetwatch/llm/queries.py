@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import bpe, html_text, language, mixing, near_duplicates, near_vectors, quality, secrets, sharding
+from fleetwatch.llm import bpe, html_text, language, mixing, near_duplicates, near_vectors, personal_data, quality, secrets, sharding
 from fleetwatch.llm.tables import read_table, written
 
 
@@ -70,6 +70,21 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The personal data in every document, with the words that reveal it: see ``personal_data``."""
+    found = personal_data.scan(read_table(spark, base_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(F.encode(secrets.listed(F.col("base")), "UTF-8"), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
+
+
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page: see ``html_text``."""
     return html_text.extract(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
