@@ -123,16 +123,15 @@ def _scanned(docs: DataFrame) -> DataFrame:
 def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``entity``, ``word`` and what is to be done with the word near that entity (``kind``).
 
-    ``found`` has a row per document with its distinct ``pairs`` of entity and word. Pairs and
-    words are counted over all documents; only words that stand near one entity in
-    ``MIN_DOCUMENTS`` documents are looked for in the texts.
+    ``found`` has a row per document with its distinct ``pairs`` of entity and word. Pairs,
+    entities and words are counted over all documents before any of them meet.
     """
     pairs = found.select(F.explode("pairs").alias("pair")).groupBy("pair.entity", "pair.word").agg(F.count("*").alias("both"))
     pairs = written(pairs.where(F.col("both") >= MIN_DOCUMENTS), "revealing-pairs")
     names = found.select(F.explode(F.array_distinct(F.transform("pairs", lambda p: p["entity"]))).alias("entity"))
-    with_entity = names.join(pairs.select("entity").distinct(), "entity", "left_semi").groupBy("entity").agg(F.count("*").alias("n_entity"))
+    with_entity = names.groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0)))).alias("word"))
-    with_word = words.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
+    with_word = words.groupBy("word").agg(F.count("*").alias("n_word"))
     n = docs.count()
     revealed = F.log(F.col("both") * n / (F.col("n_entity") * F.col("n_word")))
     # An entity of every document has no information that a word could reveal.
