@@ -8,6 +8,9 @@ interval join within a scope of characters finds those neighbours, document by d
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,40 +27,79 @@ ENDPOINT = r"""(?i)(?:https?|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis
 KINDS = ("assign", "access", "hex", "user", "opaque", "endpoint")
 #: Code points between two parts of one credential.
 SCOPE = 200
-SPAN = "struct<start:int,end:int,kind:string>"
+#: Places in code points, end exclusive, and the same in bytes.
+SPAN = "struct<start:int,end:int,kind:string,first_byte:int,end_byte:int>"
+#: Running values are made in stretches of so many, as each step copies those before it.
+STRETCH = 128
 MASK = "[SECRET]"
 
 
-def matches(text: Column, pattern: str, kind: str, keeps: Column | None = None) -> Column:
-    """The spans of all matches, leftmost first and without overlap, in code points.
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the numbers, 0 combined with all up to it: running sums, or running maxima."""
+
+    def steps(part: Column, start: Column) -> Column:
+        """``start`` and what it becomes with each number."""
+        return F.aggregate(part, F.array(start), lambda seen, v: F.concat(seen, F.array(combine(F.element_at(seen, -1), v))))
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda a, b: combine(a, b)))
+        starts = F.slice(steps(totals, F.lit(0)), 1, F.size(parts))
+        return F.flatten(F.zip_with(parts, starts, lambda p, start: F.slice(steps(p, start), 2, STRETCH)))
+
+    def cut(all_values: Column) -> Column:
+        stretches = F.sequence(F.lit(0), F.floor((F.size(all_values) - 1) / STRETCH).cast("int"))
+        return F.transform(stretches, lambda i: F.slice(all_values, i * STRETCH + 1, STRETCH))
 
-    The texts between the matches and the matches themselves add up to the places. ``keeps``
-    is an array with a truth value for each match; the others are left out.
+    return let(values, lambda v: F.when(F.size(v) > 0, let(cut(v), joined)).otherwise(v))
+
+
+def matches(text: Column, pattern: str, kind: str, value_group: int = 0, value_chars: int = 0) -> Column:
+    """The spans of all matches, leftmost first and without overlap.
+
+    The texts between the matches and the matches themselves add up to the places. Matches whose
+    ``value_group`` has fewer than ``value_chars`` characters are left out.
     """
-    sizes = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("match"),
+    found = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
+    )
+    sizes = F.transform(
+        # The text after the last match has none of its own.
+        F.filter(found, lambda f: f["match"].isNotNull()),
+        lambda f: F.struct(
+            F.length(f["match"]).alias("chars"),
+            F.octet_length(f["match"]).alias("bytes"),
+            (F.length(f["gap"]) + F.length(f["match"])).alias("step"),
+            (F.octet_length(f["gap"]) + F.octet_length(f["match"])).alias("byte_step"),
+            (F.length(f["value"]) >= value_chars).alias("kept"),
+        ),
     )
 
-    def add(seen: Column, size: Column) -> Column:
-        start = seen["end"] + size["gap"]
-        end = start + F.coalesce(size["match"], F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("end"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+    def placed(all_sizes: Column) -> Column:
+        ends = F.arrays_zip(
+            all_sizes.alias("size"),
+            running(F.transform(all_sizes, lambda s: s["step"]), operator.add).alias("end"),
+            running(F.transform(all_sizes, lambda s: s["byte_step"]), operator.add).alias("end_byte"),
+        )
+        return F.transform(
+            F.filter(ends, lambda e: e["size"]["kept"]),
+            lambda e: F.struct(
+                (e["end"] - e["size"]["chars"]).alias("start"),
+                e["end"].alias("end"),
+                F.lit(kind).alias("kind"),
+                (e["end_byte"] - e["size"]["bytes"]).alias("first_byte"),
+                e["end_byte"].alias("end_byte"),
+            ),
+        )
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    # The text after the last match comes as a span without end of its own; it goes.
-    spans = F.aggregate(sizes, nothing, add, lambda seen: F.slice(seen["spans"], 1, F.size(seen["spans"]) - 1))
-    if keeps is not None:
-        spans = F.filter(spans, lambda s, i: F.get(keeps, i))
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(pattern), let(sizes, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def base_spans(text: Column) -> Column:
     """Secrets that need no context."""
-    values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
     return F.concat(
-        matches(text, ASSIGN, "assign", F.transform(values, lambda v: F.length(v) >= ASSIGNED_CHARS)),
+        matches(text, ASSIGN, "assign", value_group=2, value_chars=ASSIGNED_CHARS),
         matches(text, ACCESS, "access"),
         matches(text, HEX, "hex"),
     )
@@ -81,11 +123,9 @@ def ordered(spans: Column) -> Column:
     kinds = F.array(*map(F.lit, KINDS))
     keyed = F.transform(
         spans,
-        lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("turn"), s["end"].alias("end"), s["kind"].alias("kind")),
-    )
-    return F.transform(
-        F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+        lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("turn"), s["end"].alias("end"), s.alias("span")),
     )
+    return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
 
 def links(rows: DataFrame) -> DataFrame:
@@ -114,7 +154,7 @@ def links(rows: DataFrame) -> DataFrame:
     return (
         weak.join(near, ["row_no", "place"])
         .where(inside)
-        .groupBy("row_no", "start", "end", "kind")
+        .groupBy("row_no", "start", "end", "kind", "first_byte", "end_byte")
         .agg(
             F.bool_or(F.col("near_kind").isin("access", "user") & ~overlaps).alias("identifier"),
             F.bool_or(F.col("near_kind").isin("assign", "hex", "opaque") & ~overlaps).alias("secret"),
@@ -126,15 +166,14 @@ def links(rows: DataFrame) -> DataFrame:
             & ((F.col("kind") == "opaque") | F.col("secret"))
         )
         .groupBy("row_no")
-        .agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked"))
+        .agg(F.collect_list(F.struct("start", "end", "kind", "first_byte", "end_byte")).alias("linked"))
     )
 
 
 def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row of ``docs`` with ``base`` and ``spans``.
 
-    Both are arrays of (start, end, kind) in code points, end exclusive, sorted; ``spans`` adds
-    the linked weak parts to the base ones. Null and empty texts have none. Only rows with
+    Both are sorted arrays of ``SPAN``; ``spans`` adds the linked weak parts to the base ones. Null and empty texts have none. Only rows with
     weak parts are shuffled.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -156,23 +195,22 @@ def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``, overlapping ones by one."""
 
-    def mask(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["end"]
-        between = F.substring("text", done["end"] + 1, span["start"] - done["end"])
-        return F.struct(
-            F.greatest(done["end"], span["end"]).alias("end"),
-            F.when(new, F.concat(done["text"], between, F.lit(MASK))).otherwise(done["text"]).alias("text"),
-        )
+    def clean(content: Column) -> Column:
+        """What lies between the spans, cut by bytes, which needn't be counted from the start each time."""
+        ends = running(F.transform("spans", lambda s: s["end_byte"]), F.greatest)
+
+        def between(reached: Column, start: Column) -> Column:
+            piece = F.substring(content, reached + 1, start - reached).cast("string")
+            return F.when(start >= reached, piece)
+
+        # Each span begins where the ones before it have ended, or lies within them. The text ends the last piece.
+        reached = F.concat(F.array(F.lit(0)), ends)
+        starts = F.concat(F.transform("spans", lambda s: s["first_byte"]), F.array(F.octet_length(content)))
+        return F.array_join(F.zip_with(reached, starts, between), MASK)
 
-    clean = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("text")),
-        mask,
-        lambda done: F.concat(done["text"], F.substring("text", done["end"] + 1, F.length("text"))),
-    )
     packed = docs.select("text", F.struct("*").alias("row"))
     scanned = scan(packed, ("text", "row"))
-    text = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, let(F.encode("text", "UTF-8"), clean)).otherwise(F.col("text"))
     return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
