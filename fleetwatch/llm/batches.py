@@ -7,10 +7,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 * 1024 * 1024
 
 
+def bounded_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on passes rows to Python workers in batches of bounded size.
+
+    Spark's own limit of 64 MB is kept several times over: in the buffers of the JVM, which stay
+    with an executor for good, and in the worker.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+    return df
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``max_bytes`` of ``column``, or one longer row."""
     for batch in batches:

@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from fleetwatch.llm.batches import sliced
+from fleetwatch.llm.batches import bounded_batches, sliced
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -274,7 +274,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
             ids = encoder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
-    columns = docs.select("doc_id", "text")
+    columns = bounded_batches(docs.select("doc_id", "text"))
     return columns.mapInArrow(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, token_ids binary")
 
 
@@ -288,6 +288,6 @@ def decode(tokens: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
             texts = [encoder.decode(ids or b"") for ids in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    columns = tokens.select("doc_id", "token_ids")
+    columns = bounded_batches(tokens.select("doc_id", "token_ids"))
     kind = columns.schema["doc_id"].dataType.simpleString()
     return columns.mapInArrow(run, f"doc_id {kind}, token_ids binary, decoded string")

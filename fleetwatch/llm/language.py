@@ -8,17 +8,17 @@ windows' averages, weighted by their bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwatch.llm.batches import sliced
+from fleetwatch.llm.batches import bounded_batches, sliced
 from fleetwatch.llm.tables import written
 
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ EPOCHS = 14
 BATCH = 64
 #: Windows that go through the network together.
 GROUP = 256
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -194,7 +194,7 @@ def identify(
     replace older columns of these names.
     """
     keep = [c for c in keep or docs.columns if c not in names]
-    rows = docs.select(*dict.fromkeys([*keep, "text"]))
+    rows = bounded_batches(docs.select(*dict.fromkeys([*keep, "text"])))
     model = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

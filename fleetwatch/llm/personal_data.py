@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetwatch.llm.batches import sliced
+from fleetwatch.llm.batches import bounded_batches, sliced
 from fleetwatch.llm.tables import written
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -117,7 +117,7 @@ def _scanned(docs: DataFrame) -> DataFrame:
     words = StructType().add("entity", "string").add("word", "string").add("start", "integer").add("end", "integer")
     schema = StructType().add("document", docs.schema["document"].dataType)
     schema = schema.add("base", ArrayType(spans)).add("near", ArrayType(words))
-    return docs.select("document", "text").mapInArrow(run, schema)
+    return bounded_batches(docs.select("document", "text")).mapInArrow(run, schema)
 
 
 def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
