@@ -5,12 +5,13 @@ shared checkpoint folder is used.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_AS_OF, SCIENCE_SECTIONS
 from fleetwatch.functions.columns import shift, to_date_value, to_utc, ts_lit, utc_date
-from fleetwatch.operators import availability, issues, scoring
+from fleetwatch.operators import availability, degradation, drift, issues, scoring
 from fleetwatch.operators.audit import coverage_audit
 from fleetwatch.operators.deployment import deployment_days
 from fleetwatch.operators.expected import expected_daily_parameters, expected_stream_days
@@ -23,6 +24,8 @@ from fleetwatch.sinks.paths import default_output
 from fleetwatch.sources import metadata
 
 STREAM_KEY = ["refdes", "method", "stream"]
+#: Later than any landing: all records count.
+DEFAULT_LANDED_BY = "9999-01-01T00:00:00Z"
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -233,3 +236,53 @@ def platform_alert_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     dig = q.platform_digest(fleet, expected, beats, as_of)
     dig.write.mode("overwrite").parquet(f"{out}/digest/run_date={run_date.isoformat()}")
     return spark.read.parquet(f"{out}/digest/run_date={run_date.isoformat()}")
+
+
+# ================================================================ sensors over time
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if no run has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def degradation_onsets(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When each sensor's daily pass rate began to fall for good, long before the sensor fails.
+
+    The state of every series is stored under the run's date. The next run with the same
+    ``out_dir`` goes on from the latest state before its own date.
+    """
+    out = f"{_out(spark, out_dir, 'degradation')}/states"
+    fleet, run_date = Fleet.at(spark, base_dir), to_utc(as_of).date()
+    runs = _stored(spark, out, f"{degradation.STATE}, run_date date").where(F.col("run_date") < F.lit(run_date))
+    before = runs.where(F.col("run_date") == F.lit(runs.agg(F.max("run_date")).first()[0])).drop("run_date")
+    rates = history.history_scores(fleet, as_of).rates.where(~F.col("parameter").isin(*fleet.config.clock_fields))
+    states = degradation.degradation_states(rates, before).withColumn("run_date", F.lit(run_date))
+    tables.write_partitions(states, out, ["run_date"])
+    return degradation.detections(_stored(spark, out, states.schema).where(F.col("run_date") == F.lit(run_date)))
+
+
+def monthly_range_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None, landed_by=DEFAULT_LANDED_BY) -> DataFrame:
+    """How each sensor's readings move within their global range, month against month.
+
+    Every run summarises only the readings that landed since the run before with the same
+    ``out_dir``, and stores that beside the earlier summaries. Late readings count in their month.
+    """
+    out = f"{_out(spark, out_dir, 'range-drift')}/summaries"
+    fleet = Fleet.at(spark, base_dir)
+    stored = _stored(spark, out, f"{drift.SUMMARY}, landed_by timestamp")
+    done = stored.where(F.col("landed_by") < ts_lit(landed_by)).agg(F.max("landed_by")).first()[0]
+    records = fleet.records(landed_by=landed_by, dedupe=False)
+    if done is not None:
+        records = records.where(F.col("ingest_ts") > ts_lit(done))
+    summaries = drift.monthly_summaries(records, fleet.ranges, fleet.config.clock_fields)
+    tables.write_partitions(summaries.withColumn("landed_by", ts_lit(landed_by)), out, ["landed_by"])
+    upto = _stored(spark, out, f"{drift.SUMMARY}, landed_by timestamp").where(F.col("landed_by") <= ts_lit(landed_by))
+    return drift.monthly_quantiles(upto).join(fleet.ranges, ["refdes", "parameter"]).select(
+        *drift.MONTH, "min_value", "max_value", "n_readings", "n_outside", *drift.SHARES, "previous_p50"
+    )
