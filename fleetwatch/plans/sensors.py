@@ -38,8 +38,10 @@ def neighbour_disagreement(spark, base_dir, max_gap=timedelta(hours=1)) -> DataF
     """
     fleet = Fleet.at(spark, base_dir)
     pairs = neighbour_pairs(fleet.ranges)
-    sensors = pairs.select(F.explode(F.array("low", "high")).alias("refdes"), "parameter").distinct()
-    # Payloads of instruments without a neighbour aren't parsed.
+    # Payloads of instruments without a neighbour aren't parsed. An aggregate, unlike the pairs' join,
+    # is known to be small when the query is planned, so no payload is shuffled for this.
+    beside = fleet.ranges.groupBy(F.substring("refdes", 1, 14), "parameter").agg(F.collect_set("refdes").alias("beside"))
+    sensors = beside.where(F.size("beside") > 1).select(F.explode("beside").alias("refdes"), "parameter")
     records = fleet.records(dedupe=False).join(sensors.select("refdes").distinct(), "refdes", "left_semi")
     ranges = fleet.ranges.join(sensors, ["refdes", "parameter"], "left_semi")
     readings = series.readings(records, ranges, fleet.config.clock_fields)
