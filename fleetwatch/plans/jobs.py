@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_AS_OF, SCIENCE_SECTIONS
 from fleetwatch.functions.columns import shift, to_date_value, to_utc, ts_lit, utc_date
-from fleetwatch.operators import availability, degradation, drift, issues, scoring
+from fleetwatch.operators import availability, degradation, drift, hourly, issues, restatements, scoring
 from fleetwatch.operators.audit import coverage_audit
 from fleetwatch.operators.deployment import deployment_days
 from fleetwatch.operators.expected import expected_daily_parameters, expected_stream_days
@@ -22,6 +22,7 @@ from fleetwatch.session import settled
 from fleetwatch.sinks import snapshots, tables
 from fleetwatch.sinks.paths import default_output
 from fleetwatch.sources import metadata
+from fleetwatch.sources.records import one_per_record
 
 STREAM_KEY = ["refdes", "method", "stream"]
 #: Later than any landing: all records count.
@@ -141,6 +142,32 @@ def refresh_pass_rates(spark: SparkSession, fleet: Fleet, store: str, previous_c
     tables.write_pass_rates(merged, store)
 
 
+def history_restatements(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         previous_as_of="2025-04-24T08:00:00Z", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Availability flags of the previous weekly run that late data has changed since.
+
+    The pass rates are scored once as the previous run saw them. Then only stream-days with
+    records landed since are scored again, and the flags before and after are compared. Days
+    that are merely new since the previous run are left out.
+    """
+    store = f"{_out(spark, out_dir, 'restatements')}/pass_rates"
+    fleet = Fleet.at(spark, base_dir)
+    covered = deployment_days(fleet.deployments, previous_as_of).where(
+        F.col("date") < F.lit(to_date_value(previous_as_of))
+    )
+
+    def levels(run_time) -> DataFrame:
+        expected = expected_daily_parameters(fleet.science, deployment_days(fleet.deployments, run_time))
+        flags = history.flags_from_rates(expected, tables.read_pass_rates(spark, store), fleet.config.threshold_percent)
+        return history.levels_from_flags(fleet, flags.join(covered, ["refdes", "date"], "left_semi"))
+
+    tables.write_pass_rates(history.history_scores(fleet, previous_as_of, landed_by=previous_as_of).rates, store)
+    # Written now, as the refresh replaces what it is read from.
+    before = settled(levels(previous_as_of))
+    refresh_pass_rates(spark, fleet, store, previous_as_of, as_of)
+    return restatements.restated(before, levels(as_of))
+
+
 # ================================================================ alerts
 
 
@@ -238,6 +265,24 @@ def platform_alert_run(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/digest/run_date={run_date.isoformat()}")
 
 
+# ================================================================ data products
+
+
+def clean_hourly_series(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the quality-controlled hourly series of every sensor while deployed.
+
+    Readings in range count, recovered ones instead of live ones. The table is partitioned by
+    day; a run replaces the days that it has readings for, so a rerun adds no duplicates.
+    """
+    out = _out(spark, out_dir, "hourly-series")
+    fleet = Fleet.at(spark, base_dir)
+    records = one_per_record(hourly.while_deployed(fleet.records(dedupe=False), fleet.deployments))
+    series = hourly.hourly_series(records, fleet.ranges, fleet.config.clock_fields)
+    dated = series.withColumn("date", utc_date("hour")).hint("rebalance", "date")
+    tables.write_partitions(dated, out, ["date"])
+    return spark.read.schema(dated.schema).parquet(out).select(*series.columns)
+
+
 # ================================================================ sensors over time
 
 

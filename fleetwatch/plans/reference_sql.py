@@ -614,3 +614,61 @@ REFERENCE_SQL.update(
         "thin_delivery_days": THIN_DELIVERY_DAYS,
     }
 )
+
+# Hourly values from good readings while deployed; recovered readings replace live ones.
+CLEAN_HOURLY_SERIES = "WITH " + ",".join([RECORDS, RANGES, CATALOGS]) + "," + _observations("acc") + """,
+good AS (
+  SELECT refdes, parameter, date_trunc('hour', obs_ts) AS hour, value,
+         CASE WHEN method LIKE '%recovered%' THEN 'recovered' ELSE 'live' END AS source
+  FROM chk c WHERE passed AND NOT is_clock AND EXISTS (
+    FROM dep d WHERE d.refdes = c.refdes AND d.start_ts <= c.obs_ts AND (d.end_ts IS NULL OR c.obs_ts <= d.end_ts))
+)
+SELECT refdes, parameter, hour, source, count(*) AS n_readings, avg(value) AS mean_value, min(value) AS min_value,
+       max(value) AS max_value
+FROM good GROUP BY refdes, parameter, hour, source
+QUALIFY source = max(source) OVER (PARTITION BY refdes, parameter, hour)"""
+
+
+def _levels_at(as_of: str) -> str:
+    """The availability levels of a run that saw only what had landed by its own time."""
+    clocked = "FROM sensor_records WHERE time IS NOT NULL OR met_timeflx IS NOT NULL"
+    landed = f"FROM sensor_records WHERE (time IS NOT NULL OR met_timeflx IS NOT NULL) AND CAST(ingest_ts AS TIMESTAMP) <= {as_of}"
+    return HISTORY_LEVELS.replace(clocked, landed).replace(AS_OF, as_of)
+
+
+PREVIOUS_WEEK = "TIMESTAMP '2025-04-24 08:00:00'"
+
+# Flags of the run a week ago that differ in this run, on days which that run covered.
+HISTORY_RESTATEMENTS = "WITH " + RANGES + "," + CATALOGS.replace(AS_OF, PREVIOUS_WEEK) + f""",
+runs AS (
+  SELECT *, 1 AS run FROM ({_levels_at(PREVIOUS_WEEK)}) o UNION ALL SELECT *, 2 FROM ({_levels_at(AS_OF)}) n
+)
+SELECT level, report_group, refdes, method_type, method, stream, parameter, date,
+       max(value) FILTER (WHERE run = 1) AS old_value, max(value) FILTER (WHERE run = 2) AS new_value
+FROM runs WHERE date < CAST({PREVIOUS_WEEK} AS DATE) AND (refdes, date) IN (SELECT refdes, date FROM days)
+GROUP BY ALL HAVING old_value IS DISTINCT FROM new_value"""
+
+# Days on which an instrument delivered nothing live although its node sent engineering data.
+POWERED_BUT_MUTE = "WITH " + ",".join([RECORDS, RANGES, CATALOGS]) + f""",
+live AS (SELECT DISTINCT refdes, method, stream FROM sci WHERE method NOT LIKE '%recovered%'),
+eng AS (
+  SELECT substr(refdes, 1, 14) AS node, CAST(event_ts AS DATE) AS date, count(*) AS n_engineering,
+         max(event_ts) AS last_engineering_ts
+  FROM acc WHERE (refdes, method, stream) IN (
+    SELECT (reference_designator, method, stream_name) FROM stream_catalog
+    WHERE method NOT LIKE '%recovered%' AND stream_type NOT LIKE '%Science%')
+  GROUP BY ALL
+),
+heard AS (SELECT DISTINCT refdes, CAST(event_ts AS DATE) AS date FROM acc JOIN live USING (refdes, method, stream))
+SELECT d.refdes, d.date, n_engineering, last_engineering_ts
+FROM days d JOIN eng e ON e.node = substr(d.refdes, 1, 14) AND e.date = d.date
+WHERE d.date < CAST({AS_OF} AS DATE) AND d.refdes IN (SELECT refdes FROM live)
+  AND NOT EXISTS (FROM heard h WHERE h.refdes = d.refdes AND h.date = d.date)"""
+
+REFERENCE_SQL.update(
+    {
+        "clean_hourly_series": CLEAN_HOURLY_SERIES,
+        "history_restatements": HISTORY_RESTATEMENTS,
+        "powered_but_mute": POWERED_BUT_MUTE,
+    }
+)
