@@ -22,16 +22,22 @@ from fleetwatch.llm.tables import written
 
 SIMILARITY = 0.9
 TARGET_RECALL = 0.995
-#: Distinct vectors that the codebooks are fitted on, and those of them whose neighbours are looked for among all.
+#: Distinct vectors that the codebooks are fitted on at least, and those of them whose neighbours are looked for among all.
 SAMPLE, QUERIES = 8192, 2048
+#: Sampled vectors per centroid, so that the sample grows with the square root of the rows.
+CENTROID_ROWS = 8
 #: Pairs that a measured recall needs at least.
 LEAST_PAIRS = 200
-#: Vectors per cell that the size of the codebooks aims at, and their largest size.
+#: Vectors per cell that the size of the codebooks aims at.
 CELL_ROWS = 64
-MAX_CENTROIDS = 512
-MIN_VISITS, MAX_VISITS = 4, 64
+#: The fewest cells to visit, and how many the first search for the number looks at.
+MIN_VISITS, FIRST_VISITS = 4, 64
+#: Stands for pairs that don't meet in the cells looked at.
+NEVER = 1 << 30
 #: Vectors of one side that are compared in one task.
 BLOCK_ROWS = 2048
+#: Numbers in one table of distances to cells.
+TABLE_SIZE = 1 << 21
 
 
 @dataclass
@@ -50,6 +56,9 @@ class MultiIndex:
         table of places holds all cells to visit.
         """
         visits = min(visits or self.visits, len(self.first) * len(self.second))
+        rows = max(TABLE_SIZE // (visits * (1 + visits.bit_length())), 1)
+        if len(unit) > rows:
+            return np.concatenate([self.nearest(unit[i : i + rows], visits) for i in range(0, len(unit), rows)])
         half = unit.shape[1] // 2
         ranked = []
         for part, book in ((unit[:, :half], self.first), (unit[:, half:], self.second)):
@@ -82,22 +91,28 @@ def centroids(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int
     return book
 
 
+def book_size(rows: int) -> int:
+    """Centroids of each half for ``rows`` vectors."""
+    return max(math.isqrt(rows // CELL_ROWS), 2)
+
+
 def fit(unit: np.ndarray, rows: int, seed: int = 5) -> MultiIndex:
     """An index for ``rows`` vectors, with codebooks from a sample of them."""
-    rng, half = np.random.default_rng(seed), unit.shape[1] // 2
-    k = min(max(math.isqrt(rows // CELL_ROWS), 2), MAX_CENTROIDS)
+    rng, half, k = np.random.default_rng(seed), unit.shape[1] // 2, book_size(rows)
     return MultiIndex(centroids(unit[:, :half], k, rng), centroids(unit[:, half:], k, rng))
 
 
 def visits_to_meet(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """How many cells the vectors of each pair must visit until one reaches the other's own cell."""
     either = (x == y[:, :1]) | (y == x[:, :1])
-    return np.where(either.any(axis=1), either.argmax(axis=1) + 1, MAX_VISITS)
+    return np.where(either.any(axis=1), either.argmax(axis=1) + 1, NEVER)
 
 
-def _neighbours(distinct: DataFrame, index: MultiIndex, ids: np.ndarray, unit: np.ndarray, similarity: float) -> pd.DataFrame:
+def _neighbours(
+    distinct: DataFrame, index: MultiIndex, ids: np.ndarray, unit: np.ndarray, similarity: float, limit: int
+) -> pd.DataFrame:
     """The ``visits`` to meet that some query vectors need for their ``n`` neighbours among all rows."""
-    shared = distinct.sparkSession.sparkContext.broadcast((index, ids, unit.astype(np.float32), index.nearest(unit, MAX_VISITS)))
+    shared = distinct.sparkSession.sparkContext.broadcast((index, ids, unit.astype(np.float32), index.nearest(unit, limit)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, ids, queries, cells = shared.value
@@ -110,7 +125,7 @@ def _neighbours(distinct: DataFrame, index: MultiIndex, ids: np.ndarray, unit: n
                 x, q = x[other], q[other]
                 near, place = np.unique(x, return_inverse=True)
                 if len(near):
-                    own = index.nearest(rows[near], MAX_VISITS)
+                    own = index.nearest(rows[near], limit)
                     # In slices, as each row of a large group is near many queries.
                     needed = [visits_to_meet(own[place[i : i + 65536]], cells[q[i : i + 65536]]) for i in range(0, len(q), 65536)]
                     found = pd.DataFrame({"query": ids[q], "visits": np.concatenate(needed)})
@@ -120,26 +135,37 @@ def _neighbours(distinct: DataFrame, index: MultiIndex, ids: np.ndarray, unit: n
     return found.groupBy("query", "visits").agg(F.sum("n").alias("n")).toPandas()
 
 
-def visits_for_recall(found: pd.DataFrame, index: MultiIndex, unit: np.ndarray, similarity: float, seed: int = 5) -> int:
-    """The visits that reach ``TARGET_RECALL`` of the neighbours found, both over all and over the mean vector.
+def _reaching(needed: np.ndarray, weight: np.ndarray) -> int:
+    """The visits at which pairs of ``TARGET_RECALL`` of the weight have met."""
+    order = np.argsort(needed, kind="stable")
+    met = np.cumsum(weight[order])
+    return int(needed[order][min(np.searchsorted(met, TARGET_RECALL * met[-1]), len(met) - 1)])
+
+
+def visits_for_recall(
+    found: pd.DataFrame, index: MultiIndex, unit: np.ndarray, similarity: float, limit: int, seed: int = 5
+) -> int | None:
+    """The visits that reach ``TARGET_RECALL`` of the neighbours found, or None if ``limit`` visits don't.
 
-    The second keeps a large group from speaking for all others. Where neighbours are too rare
-    to measure by, made ones at the lowest similarity, the hardest to meet, stand in for them.
-    Twice the number guards against what the queries lack.
+    They must do so over all neighbours and over the mean vector, which keeps a large group from
+    speaking for all others. Twice the number guards against what the queries lack. Where
+    neighbours are too rare to measure by, made ones at the lowest similarity count too. These
+    are the hardest to meet, so their number needs no guard.
     """
-    needed, n = found["visits"].to_numpy(), found["n"].to_numpy(dtype=float)
-    share = n / found.groupby("query")["n"].transform("sum").to_numpy(dtype=float)
+    reached = [MIN_VISITS]
+    if len(found):
+        needed, n = found["visits"].to_numpy(), found["n"].to_numpy(dtype=float)
+        share = n / found.groupby("query")["n"].transform("sum").to_numpy(dtype=float)
+        reached += [2 * _reaching(needed, weight) for weight in (n, share)]
     if found["query"].nunique() < LEAST_PAIRS:
         start = np.resize(unit, (LEAST_PAIRS, unit.shape[1]))
         aside = np.random.default_rng(seed).normal(size=start.shape)
         aside -= (aside * start).sum(axis=1, keepdims=True) * start
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         made = similarity * start + math.sqrt(max(1 - similarity**2, 0)) * aside
-        more = visits_to_meet(index.nearest(start, MAX_VISITS), index.nearest(made, MAX_VISITS))
-        needed, n, share = (np.concatenate(pair) for pair in ((needed, more), (n, np.ones(len(more))), (share, np.ones(len(more)))))
-    order = np.argsort(needed, kind="stable")
-    reached = [needed[order][np.searchsorted(np.cumsum(w[order]), TARGET_RECALL * w.sum())] for w in (n, share)]
-    return int(min(max(2 * max(reached), MIN_VISITS), MAX_VISITS, len(index.first) * len(index.second)))
+        needed = visits_to_meet(index.nearest(start, limit), index.nearest(made, limit))
+        reached.append(_reaching(needed, np.ones(len(needed))))
+    return None if max(reached) >= NEVER else min(max(reached), len(index.first) * len(index.second))
 
 
 def compare(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
@@ -153,7 +179,7 @@ def compare(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     if not len(homes) or not len(guests):
         return pd.DataFrame({"vec_id": [], "n": [], "linked": []}).astype("int64")
     home_id, guest_id = homes["vec_id"].to_numpy(), guests["vec_id"].to_numpy()
-    at, guest_home = rows["cell"].iloc[0], np.array([v[0] for v in guests["visits"]])
+    at, guest_home = rows["cell"].iloc[0], guests["home"].to_numpy()
     near = unit_vectors(guests["embedding"]) @ unit_vectors(homes["embedding"]).T >= similarity
     g, h = np.nonzero(near)
     home_visits = np.stack(homes["visits"].to_numpy())
@@ -180,25 +206,47 @@ def _in_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), BLOCK_ROWS):
                 part = batch.iloc[start : start + BLOCK_ROWS]
-                yield part.assign(visits=list(shared.value.nearest(unit_vectors(part["embedding"]))))
+                visits = shared.value.nearest(unit_vectors(part["embedding"]))
+                yield part.assign(home=visits[:, 0], visits=list(visits))
 
     columns = distinct.select("vec_id", "embedding", "copies")
-    return columns.mapInPandas(run, "vec_id long, embedding array<float>, copies long, visits array<long>")
+    return columns.mapInPandas(run, "vec_id long, embedding array<float>, copies long, home long, visits array<long>")
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
     """Residents and visitors of each cell, in blocks, so that many tasks share a crowded cell."""
-    here = placed.withColumn("cell", F.explode("visits")).withColumn("at_home", F.col("cell") == F.get("visits", F.lit(0)))
+    here = placed.withColumn("cell", F.explode("visits")).withColumn("at_home", F.col("cell") == F.col("home"))
     sizes = here.groupBy("cell").agg(F.count_if("at_home").alias("homes"), F.count("*").alias("guests")).where("homes > 0")
     blocks = [F.ceil(F.col(c) / BLOCK_ROWS) for c in ("homes", "guests")]
     sized = here.join(sizes, "cell").withColumn("i", F.pmod(F.xxhash64("vec_id"), blocks[0])).withColumn(
         "j", F.pmod(F.xxhash64("vec_id", F.lit(1)), blocks[1])
     )
-    columns = ["cell", "vec_id", "embedding", "copies", "visits"]
+    columns = ["cell", "vec_id", "embedding", "copies", "home"]
     guests = sized.withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), blocks[0] - 1)))
     homes = sized.where("at_home").withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), blocks[1] - 1)))
-    return guests.select(*columns, "i", "j", F.lit(False).alias("resident")).unionByName(
-        homes.select(*columns, "i", "j", F.lit(True).alias("resident"))
+    # Only residents need their list of cells, and there are many more visitors.
+    none = F.lit(None).cast("array<long>").alias("visits")
+    return guests.select(*columns, none, "i", "j", F.lit(False).alias("resident")).unionByName(
+        homes.select(*columns, "visits", "i", "j", F.lit(True).alias("resident"))
+    )
+
+
+def _links(distinct: DataFrame, rows: int, similarity: float) -> DataFrame:
+    """What ``compare`` finds among ``rows`` distinct vectors of one length."""
+    size = max(SAMPLE, CENTROID_ROWS * book_size(rows))
+    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(size).select("vec_id", "embedding").toPandas()
+    unit = unit_vectors(sample["embedding"])
+    index, limit, visits = fit(unit, rows), FIRST_VISITS, None
+    ids, queries = sample["vec_id"].to_numpy()[:QUERIES], unit[:QUERIES]
+    while visits is None:
+        # All pairs meet once the limit reaches the number of cells.
+        found = _neighbours(distinct, index, ids, queries, similarity, limit)
+        visits, limit = visits_for_recall(found, index, queries, similarity, limit), 4 * limit
+    index.visits = visits
+    met = _meetings(written(_in_cells(distinct, index), "vectors-cells"))
+    return written(
+        met.groupBy("cell", "i", "j").applyInPandas(lambda g: compare(g, similarity), "vec_id long, n long, linked long"),
+        "vectors-links",
     )
 
 
@@ -207,8 +255,8 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Links join vectors (``embedding``) whose cosine is ``similarity`` or more, in double
     precision. ``component_id`` is the smallest vec_id that links reach, and ``kept`` is true
-    for that vector. Null, empty and zero vectors, those with null or non-finite numbers, and
-    those of another length than most of the sample link with nothing.
+    for that vector. Null, empty and zero vectors and those with null or non-finite numbers link
+    with nothing. Vectors link only with others of their length; each length has its own index.
     """
     ids = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -216,23 +264,11 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     distinct = written(
         rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors-distinct"
     )
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vec_id", "embedding").toPandas()
-    if not len(sample):
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lengths = sample["embedding"].map(len)
-    length = int(lengths.mode()[0])
-    sample = sample[lengths == length]
-    distinct = distinct.where(F.size("embedding") == length)
-    unit = unit_vectors(sample["embedding"])
-    index = fit(unit, distinct.count())
-    queries = unit[:QUERIES]
-    found = _neighbours(distinct, index, sample["vec_id"].to_numpy()[:QUERIES], queries, similarity)
-    index.visits = visits_for_recall(found, index, queries, similarity)
-    met = _meetings(written(_in_cells(distinct, index), "vectors-cells"))
-    found = written(
-        met.groupBy("cell", "i", "j").applyInPandas(lambda g: compare(g, similarity), "vec_id long, n long, linked long"),
-        "vectors-links",
-    )
+    lengths = distinct.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    found = distinct.select("vec_id", F.lit(0).cast("long").alias("n"), F.col("vec_id").alias("linked")).limit(0)
+    for length, rows in lengths:
+        if rows > 1:
+            found = found.unionByName(_links(distinct.where(F.size("embedding") == length), rows, similarity))
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     joined = components(found.select(F.col("vec_id").alias("u"), F.col("linked").alias("v")))
     classes = distinct.join(links, "vec_id", "left").join(joined.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
