@@ -1,6 +1,6 @@
 """Mixing sources to target weights with Sainte-Laguë apportionment.
 
-The mix is counted in blocks of equal numbers of words. Sources get whole blocks by highest
+The mix is counted in blocks of equal numbers of words, small enough for its smallest source. Sources get whole blocks by highest
 quotients of their targets. A source's documents are dealt by a seeded hash into cells of
 about equal size, and the source's blocks go to its cells by highest quotients of their
 sizes. In each cell the documents stand in seeded order, and the mix takes the words that
@@ -22,7 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_REPEATS = 2
-BLOCK_WORDS = 256
+#: Words of a block, fewer where the smallest target would get less than so many blocks.
+BLOCK_WORDS, LEAST_BLOCKS = 256, 16
 CELL_WORDS = 1_000_000
 CELL_DOCUMENTS = 10_000
 SEED = 20
@@ -124,16 +125,20 @@ def mix(sized: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     the ids alone decide, so reruns agree.
     """
     sizes = sized if sizes is None else sizes
-    sources = written(source_targets(sizes), "mix-sources")
+    everything = Window.partitionBy()
+    least = F.floor(F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything) / LEAST_BLOCKS)
+    block = F.greatest(F.least(least, F.lit(BLOCK_WORDS)), F.lit(1)).cast("long")
+    sources = written(source_targets(sizes).withColumn("block_words", block), "mix-sources")
     blocks = sources.select(
-        "source_no", "target", F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long").alias("seats")
+        "source_no", "target", F.round(F.sum("target").over(everything) / F.col("block_words")).cast("long").alias("seats")
     ).withColumn("mix", F.lit(0))
     by_source = apportion(blocks, ["mix"], "source_no", "target", "seats").select("source_no", F.col("quota").alias("seats"))
     cells = _in_cells(sizes, sources).groupBy("source_no", "cell").agg(F.sum("size").alias("cell_size"))
     quotas = written(
-        apportion(cells.join(by_source, "source_no"), ["source_no"], "cell", "cell_size", "seats").join(
-            cells, ["source_no", "cell"]
-        ),
+        apportion(cells.join(by_source, "source_no"), ["source_no"], "cell", "cell_size", "seats")
+        .join(cells, ["source_no", "cell"])
+        .join(sources.select("source_no", "block_words"), "source_no")
+        .select("source_no", "cell", "cell_size", (F.col("quota") * F.col("block_words")).alias("quota")),
         "mix-quotas",
     )
     seeded = Window.partitionBy("source_no", "cell").orderBy(F.xxhash64(F.lit(SEED + 1), "doc_id"), "doc_id", "size")
@@ -145,7 +150,7 @@ def mix(sized: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     def whole(words: Column) -> Column:
         return ((F.col("size") > 0) & (F.col("start") + F.col("size") / 2 < words)).cast("int")
 
-    first, again = F.col("quota") * BLOCK_WORDS, F.col("quota") * BLOCK_WORDS - F.col("cell_size")
+    first, again = F.col("quota"), F.col("quota") - F.col("cell_size")
     return (
         _in_cells(sized, sources)
         .withColumn("start", end - F.col("size"))
