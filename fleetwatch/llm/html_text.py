@@ -186,6 +186,8 @@ def blocks(page: str) -> list[Block]:
     found: list[tuple[Block, Element]] = []
     open_tags = [Element("")]
     elements = open_tags.copy()
+    # Where elements of each tag stand in open_tags, so that deep nesting costs no search.
+    places: dict[str, list[int]] = {}
     parts: list[tuple[str, bool]] = []
     in_link, at = False, 0
 
@@ -202,14 +204,29 @@ def blocks(page: str) -> list[Block]:
                 found.append((block, inside))
             parts.clear()
 
+    def push(element: Element) -> None:
+        places.setdefault(element.tag, []).append(len(open_tags))
+        open_tags.append(element)
+
+    def cut(start: int) -> list[Element]:
+        gone = open_tags[start:]
+        for element in gone:
+            places[element.tag].pop()
+        del open_tags[start:]
+        return gone
+
+    def last(tags: Collection[str]) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=0)
+
     def end(tags: Collection[str], within: Collection[str] = ()) -> None:
-        for i in range(len(open_tags) - 1, 0, -1):
-            if open_tags[i].tag in within:
-                break
-            if open_tags[i].tag in tags:
+        start = last(tags)
+        if start > last(within):
+            ended, *inner = cut(start)
+            if ended.left_out:
                 # Blocks inside an inline element end with their own tags.
-                open_tags[i:] = [e for e in open_tags[i + 1 :] if open_tags[i].left_out and not e.left_out]
-                break
+                for element in inner:
+                    if not element.left_out:
+                        push(element)
 
     for token in TOKEN.finditer(page):
         if token.start() > at and not open_tags[-1].left_out:
@@ -228,7 +245,7 @@ def blocks(page: str) -> list[Block]:
             if ends or tag == "a":
                 end((tag,))
             if opens and (inside.left_out and tag != "a" or _named(tag, token[4], inside.article)[0] == 1):
-                open_tags.append(Element(tag, open_tags[-1], 1.0, inside.article, True))
+                push(Element(tag, open_tags[-1], 1.0, inside.article, True))
                 elements.append(open_tags[-1])
             continue
         close()
@@ -246,13 +263,13 @@ def blocks(page: str) -> list[Block]:
                     i -= 1
                 while open_tags[i - 1].tag in AROUND - {"aside"}:
                     i -= 1
-                    del open_tags[i:]
+                    cut(i)
             inside = open_tags[-1]
             element = Element(tag, inside, article=inside.article or tag in MAIN, leads=tag in ("h1", "article"))
             element.around = float(tag in AROUND and not (tag == "header" and inside.article))
             if tag not in ("html", "body", "main"):
                 element.named, element.readers = _named(tag, token[4], inside.article)
-            open_tags.append(element)
+            push(element)
             elements.append(element)
     if at < len(page) and not open_tags[-1].left_out:
         parts.append((page[at:], in_link))
