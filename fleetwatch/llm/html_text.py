@@ -1,7 +1,8 @@
 """Main text of web pages from flat text blocks.
 
 A page becomes a flat list of text blocks. Each block has its word count and link density,
-those of its neighbours, and what encloses it; a decision tree, trained on the small table
+those of its neighbours, and what encloses it: an article, the core that holds most of the page's
+words, or something named as surroundings. A decision tree, trained on the small labelled pages
 below, tells main text from the rest.
 """
 
@@ -55,6 +56,9 @@ ENDS_PARAGRAPH = frozenset(
 #: Elements that hold what surrounds an article.
 AROUND = frozenset("nav footer aside header form menu dialog".split())
 MAIN = frozenset("article main".split())
+#: Elements that can be the core of a page, and the share of its words that the core has at least.
+CONTAINERS = frozenset("article body div main section td".split())
+CORE_SHARE = 0.6
 #: Words of class, id, role and aria-label that name such surroundings.
 AROUND_WORDS = re.compile(
     r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|login|masthead"
@@ -75,76 +79,38 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMED = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 FEATURES = (
-    "words, link density, words before, link density before, words after, link density after, in surroundings, in article"
+    "words, link density, words before, link density before, words after, link density after, in the core, in surroundings,"
+    " in article, heading"
 )
-#: Labelled blocks: the features above, then 1 for main text. Densities are shares of words in links.
-#: Surroundings are 0.5 where only a name tells them, and one that may mean something else.
+#: Labelled pages that the tree learns from. ``+9`` stands for nine words of main text, ``-9`` for nine others.
 LABELLED = (
-    # Articles: paragraphs, short ones and headings between them, the first and the last.
-    (62, 0.0, 9, 0.0, 48, 0.0, 0, 1, 1),
-    (48, 0.1, 62, 0.0, 3, 0.0, 0, 1, 1),
-    (3, 0.0, 48, 0.1, 70, 0.0, 0, 1, 1),
-    (1, 0.0, 20, 0.0, 1, 0.0, 0, 1, 1),
-    (9, 0.0, 12, 0.0, 62, 0.0, 0, 1, 1),
-    (5, 1.0, 40, 0.0, 35, 0.0, 0, 1, 1),
-    (2, 0.0, 6, 1.0, 8, 0.1, 0, 1, 1),
-    (150, 0.0, 4, 0.0, 9, 0.3, 0, 1, 1),
-    (2, 0.0, 3, 0.0, 0, 0.0, 0, 1, 1),
-    (7, 0.0, 40, 0.0, 0, 0.0, 0, 1, 1),
-    (9, 0.0, 30, 0.0, 2, 1.0, 0, 1, 1),
-    (3, 0.0, 2, 1.0, 4, 1.0, 0, 1, 1),
-    (2, 0.0, 20, 0.0, 3, 1.0, 0, 1, 1),
-    (4, 0.0, 5, 1.0, 0, 0.0, 0, 1, 1),
-    (5, 0.0, 1, 1.0, 2, 0.0, 0, 1, 1),
-    (8, 0.0, 4, 1.0, 0, 0.0, 0, 1, 1),
-    (60, 0.0, 3, 1.0, 0, 0.0, 0, 1, 1),
-    (2, 1.0, 3, 1.0, 2, 1.0, 0, 1, 1),
-    (12, 0.7, 20, 0.0, 0, 0.0, 0, 1, 1),
-    # Pages without an article element: long text, and short text next to it.
-    (55, 0.0, 4, 1.0, 61, 0.0, 0, 0, 1),
-    (61, 0.1, 55, 0.0, 30, 0.0, 0, 0, 1),
-    (30, 0.0, 61, 0.1, 5, 1.0, 0, 0, 1),
-    (6, 0.0, 3, 1.0, 55, 0.0, 0, 0, 1),
-    (4, 0.0, 61, 0.1, 40, 0.0, 0, 0, 1),
-    (18, 0.0, 40, 0.0, 22, 0.0, 0, 0, 1),
-    (90, 0.2, 0, 0.0, 0, 0.0, 0, 0, 1),
-    (15, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
-    # There, lists of links, short lines among them and single words are not main text.
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0),
-    (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0),
-    (12, 0.9, 3, 1.0, 14, 0.8, 0, 0, 0),
-    (30, 0.8, 61, 0.0, 12, 1.0, 0, 0, 0),
-    (4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0),
-    (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0),
-    (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
-    (7, 0.6, 30, 0.0, 0, 0.0, 0, 0, 0),
-    # Under a doubtful name, in an article or not: text and its headings are main text, links and short lines at links are not.
-    (60, 0.0, 2, 0.0, 45, 0.0, 0.5, 1, 1),
-    (2, 0.0, 50, 0.0, 60, 0.0, 0.5, 1, 1),
-    (14, 0.1, 2, 0.0, 0, 0.0, 0.5, 1, 1),
-    (55, 0.0, 2, 0.0, 48, 0.1, 0.5, 0, 1),
-    (2, 0.0, 48, 0.0, 55, 0.0, 0.5, 0, 1),
-    (1, 1.0, 50, 0.0, 1, 1.0, 0.5, 1, 0),
-    (5, 0.9, 1, 1.0, 40, 0.0, 0.5, 1, 0),
-    (2, 1.0, 20, 0.0, 180, 0.0, 0.5, 1, 0),
-    (3, 1.0, 1, 1.0, 2, 1.0, 0.5, 0, 0),
-    (3, 0.0, 50, 0.0, 1, 1.0, 0.5, 0, 0),
-    # Surroundings: menus, adverts, notices, footers and readers' comments, in an article or not.
-    (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0),
-    (14, 0.0, 2, 1.0, 9, 0.0, 1, 0, 0),
-    (35, 0.1, 60, 0.0, 28, 0.0, 1, 0, 0),
-    (80, 0.0, 35, 0.0, 40, 0.0, 1, 0, 0),
-    (9, 0.2, 52, 0.0, 0, 0.0, 1, 0, 0),
-    (25, 0.0, 70, 0.0, 31, 0.0, 1, 1, 0),
-    (66, 0.0, 25, 0.0, 18, 0.0, 1, 1, 0),
-    (4, 1.0, 70, 0.0, 3, 1.0, 1, 1, 0),
-    (5, 1.0, 40, 0.0, 35, 0.0, 1, 1, 0),
-    (2, 1.0, 20, 0.0, 180, 0.0, 1, 1, 0),
-    (3, 0.0, 48, 0.1, 70, 0.0, 1, 1, 0),
-    (150, 0.0, 4, 0.0, 9, 0.3, 1, 1, 0),
-    (55, 0.0, 4, 1.0, 61, 0.0, 1, 0, 0),
-    (6, 0.0, 3, 0.0, 55, 0.0, 1, 0, 0),
-    (90, 0.2, 0, 0.0, 0, 0.0, 1, 0, 0),
+    # An article element, with unnamed menus, adverts, notices and other articles' teasers around it.
+    "<div><a>-1</a></div><div><a>-2</a></div><div>-7</div><article><h1>+9</h1><p>+62<p>+48<a>+5</a><p>+3<p>+70</article><div>-12</div>",
+    "<ul><li><a>-1</a><li><a>-1</a></ul><div>-25</div><article><h1>+2</h1><p>+1<p>+20<p>+5</article><div>-40</div><div>-14</div>",
+    "<nav><a>-1</a></nav><div>-4</div><article><h1>+12</h1><p>+8<p>+2</article><footer>-14</footer>",
+    "<div>-60</div><article><h2>+4</h2><p>+150<h2>+3</h2><p><a>+5</a><p>+35<p>+2</article><div><p>-30<p>-55</div>",
+    "<header>-3<p>-15</header><article><p>+6<p>+180</article><aside><p>-35<p>-9</aside><form>-4</form><footer>-20</footer>",
+    # Links are part of an article, at its end too.
+    "<div><a>-2</a></div><article><h1>+4</h1><p>+20<a>+14</a><ul><li><a>+2</a><li><a>+3</a></ul><p><a>+4</a></article><div><a>-5</a></div>",
+    "<article><p>+40<p>+12<a>+9</a></article><div><a>-5</a><a>-4</a></div>",
+    # All chapters and columns of an article count, wherever most of its words are.
+    "<article><section><h1>+3</h1><p>+90<p>+80</section><section><h2>+2</h2><p>+20<p>+8<p>+1<p><a>+6</a></section></article><div>-20</div>",
+    "<article><div><p>+95</div><div><p>+14<p>+30<ul><li>+7<li>+3</ul></div></article><div>-9</div>",
+    # Named surroundings inside an article, which may be long, and headings and text under doubtful names.
+    "<article><h1>+3</h1><p>+70<div class=advert>-25</div><p>+31<div class=related><h3>-2</h3><a>-9</a><a>-8</a></div><p>+40</article>",
+    "<article><p>+48<p>+66<div class=comments><p>-80<p>-35<p>-3</div></article><div class=comments><article><p>-150<p>-60</article></div>",
+    "<article><h1>+1</h1><section id=market-share><h2>+2</h2><p>+60<p>+45<p>+14</section><div class=social-links><a>-1</a><a>-1</a></div></article>",
+    "<article><p>+50<div class=social-links><a>-2</a> <a>-3</a></div><p>+180<div class=share-this><a>-2</a></div></article>",
+    # No article element: the core is where most words are.
+    "<div><a>-1</a></div><div><a>-2</a></div><div>-14</div><div><h1>+3</h1><p>+61<p>+18<p>+4<p>+90</div><div>-22</div><div><a>-3</a>-6</div>",
+    "<div><a>-2</a> <a>-1</a></div><div><h1>+2</h1><p>+17<p>+30</div><div>-9</div>",
+    "<h1>+5</h1><p>+55<p>+30<h2>+2</h2><p>+22<p>+6<ul><li><a>-1</a><li><a>-2</a><li><a>-14</a></ul>",
+    "<ul><li><a>-1</a><li><a>-2</a></ul><h1>+3</h1><p>+20<p>+40",
+    "<div><h1>+3</h1><p>+70<p>+75<p>+10<a>+8</a></div><div><h2>+2</h2><p>+65</div><div>-12</div><div><a>-12</a>-3</div>",
+    "<div class=menu>-1</div><div class=cookies>-35</div><div><p>+90<a>+12</a></div><div class=footer>-28</div>",
+    "<div><h1>+3</h1><p>+95</div><div><h2>+2</h2><p>+24<p>+26</div><div>-8</div><div>-5</div>",
+    "<p>+15",
+    "<a>-3</a>",
 )
 
 
@@ -154,7 +120,9 @@ class Block:
     words: int
     linked: int
     around: float
-    article: bool
+    article: float
+    core: bool = False
+    heading: bool = False
 
 
 @dataclass(slots=True)
@@ -174,6 +142,7 @@ class Element:
     readers: bool = False
     words: int = 0
     leads: bool = False
+    core: bool = False
 
 
 def blocks(page: str) -> list[Block]:
@@ -199,7 +168,7 @@ def blocks(page: str) -> list[Block]:
                 inside = open_tags[-1]
                 while inside.left_out:
                     inside = inside.parent
-                block = Block(text, text.count(" ") + 1, linked, 0.0, inside.article)
+                block = Block(text, text.count(" ") + 1, linked, 0.0, inside.article, heading=inside.tag in HEADINGS)
                 inside.words += max(block.words - linked, 0)
                 found.append((block, inside))
             parts.clear()
@@ -275,8 +244,11 @@ def blocks(page: str) -> list[Block]:
         parts.append((page[at:], in_link))
     close()
     _settle(elements)
+    articles = any(block.article and not inside.around for block, inside in found)
     for block, inside in found:
-        block.around = inside.around
+        block.around, block.core = inside.around, inside.core
+        if not articles:
+            block.article = 0.5
     return [block for block, _ in found]
 
 
@@ -291,6 +263,7 @@ def _settle(elements: list[Element]) -> None:
         if not element.readers:
             element.parent.words += element.words
             element.parent.leads |= element.leads
+    _mark_core(elements)
     by_tag = {id(elements[0]): 0.0}
     for element in elements[1:]:
         tagged = by_tag[id(element)] = max(by_tag[id(element.parent)], element.around)
@@ -299,6 +272,19 @@ def _settle(elements: list[Element]) -> None:
         element.around = max(tagged, outer, 0.0 if layout else element.named)
 
 
+def _mark_core(elements: list[Element]) -> None:
+    """Mark what lies in the core: the smallest container that holds most words outside links, readers' aside."""
+    core, readers = elements[0], set()
+    for element in elements[1:]:
+        if element.readers or id(element.parent) in readers:
+            readers.add(id(element))
+        # Parents come first, so the last one large enough is the innermost.
+        elif element.tag in CONTAINERS and element.words > CORE_SHARE * elements[0].words:
+            core = element
+    for element in elements:
+        element.core = element is core or element.parent is not None and element.parent.core
+
+
 def _named(tag: str, attributes: str, article: bool) -> tuple[float, bool]:
     """How surely an element's names tell surroundings (0, 0.5 or 1), and whether of readers' words.
 
@@ -333,18 +319,19 @@ def _weigh(is_class: bool, name: str) -> tuple[float, bool, bool]:
 
 
 def features(found: list[Block]) -> np.ndarray:
-    """The features of each block, as in ``LABELLED``."""
+    """The ``FEATURES`` of each block."""
     own = np.array([(b.words, min(b.linked / b.words, 1.0)) for b in found], dtype=float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    place = np.array([(b.around, b.article) for b in found], dtype=float).reshape(-1, 2)
+    place = np.array([(b.core, b.around, b.article, b.heading) for b in found], dtype=float).reshape(-1, 4)
     return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], place])
 
 
 @lru_cache(maxsize=1)
 def block_tree() -> Node:
-    """The decision tree, grown on the labelled blocks."""
-    table = np.array(LABELLED, dtype=float)
-    return grow(table[:, :-1], table[:, -1], depth=6)
+    """The decision tree, grown on the blocks of the labelled pages."""
+    pages = [blocks(re.sub(r"([+-])(\d+)", lambda m: f" {m[1]}" * int(m[2]), page)) for page in LABELLED]
+    main = [block.text.startswith("+") for found in pages for block in found]
+    return grow(np.vstack([features(found) for found in pages]), np.array(main, dtype=float), depth=8)
 
 
 def main_text(page: str | None, tree: Node | None = None) -> str:
