@@ -109,6 +109,9 @@ LABELLED = (
     "<div><h1>+3</h1><p>+70<p>+75<p>+10<a>+8</a></div><div><h2>+2</h2><p>+65</div><div>-12</div><div><a>-12</a>-3</div>",
     "<div class=menu>-1</div><div class=cookies>-35</div><div><p>+90<a>+12</a></div><div class=footer>-28</div>",
     "<div><h1>+3</h1><p>+95</div><div><h2>+2</h2><p>+24<p>+26</div><div>-8</div><div>-5</div>",
+    "<div><a>-1</a><a>-2</a></div><div>-7</div><div><h1>+11</h1><p>+50<p>+30</div><div>-12</div>",
+    "<div>-4</div><div><h1>+9</h1><p>+120<p>+30<p>+4</div><div>-9</div><div>-16</div>",
+    "<div>-11</div><div><h1>+14</h1><p>+25<p>+35</div><div>-18</div>",
     "<p>+15",
     "<a>-3</a>",
 )
