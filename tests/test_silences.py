@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleet_builder import build, ms, ranged, record
 from fleetwatch.config import DEFAULT_AS_OF
 from fleetwatch.operators.outages import block_groups, common_causes
-from fleetwatch.operators.spelling import near_matches
+from fleetwatch.operators.spelling import near_matches, spread_keys
 from fleetwatch.plans import queries, reviews, silences
 
 A = "RS01ABCD-NODE1-01-CTDXYZ001"
@@ -152,6 +153,13 @@ def test_near_matches_equal_all_pairs(spark):
         assert found == {pair: n for pair, n in every.items() if n <= most}
 
 
+def test_shortened_texts_are_spread_over_tasks(spark):
+    rows = spark.createDataFrame([(f"sensor {i}",) for i in range(60)], "text string").coalesce(1)
+    keys = spread_keys(rows, "left", 2)
+    assert keys.select(F.spark_partition_id()).distinct().count() > 4
+    assert keys.distinct().count() == keys.count()
+
+
 def test_misspelt_names_are_paired(spark, tmp_path):
     base_dir = build(
         spark, tmp_path, science_catalog=[(A, "streamed", "s", p) for p in ("sea_temp", "oxygen", "turbidity")],
