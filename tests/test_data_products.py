@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_builder import build, ms, ranged, record
+from fleetwatch.operators.observations import exploded_observations
 from fleetwatch.operators.restatements import restated
-from fleetwatch.plans import jobs
+from fleetwatch.plans import history, jobs
 from fleetwatch.plans.fleet import Fleet
 from fleetwatch.plans.reference_sql import REFERENCE_SQL
 from fleetwatch.streaming import deliveries
@@ -57,6 +58,38 @@ def test_recovered_readings_replace_live_ones(spark, tmp_path):
     ]
 
 
+def test_rescoring_drops_other_days_before_the_shuffle(spark, tmp_path, capsys):
+    records = [record(i, R, "streamed", "ctd", time=f"2024-01-0{i}T10:00:00Z", temp=5.0) for i in (1, 2, 3)]
+    base = build(
+        spark, tmp_path, sensor_records=records, science_catalog=[(R, "streamed", "ctd", "temp")],
+        deployments=[(R, 1, ms("2024-01-01T00:00:00Z"), None)],
+    )
+    touched = spark.sql(f"SELECT '{R}' refdes, 'streamed' method, 'ctd' stream, date'2024-01-02' date").checkpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        slices = history.history_slices(Fleet.at(spark, base), "2024-01-05T08:00:00Z", only_slices=touched)[2]
+        slices.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert [r.record_id for r in slices.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_arrays_are_read_by_their_first_number(spark, tmp_path):
+    """Arrays count by their first valid number, wherever it stands; quoted numbers aren't readings."""
+    nan = float("nan")
+    values = [[4.5, nan], [nan, None, 3.0], [nan], [], [None, 2], 7, "8", None, True, nan]
+    records = [record(i, R, "streamed", "s", time="2024-01-01T10:00:00Z", temp=v) for i, v in enumerate(values)]
+    base = build(spark, tmp_path, sensor_records=records, qc_settings=ranged(R, "temp", 0, 10))
+    fleet = Fleet.at(spark, base)
+    rows = exploded_observations(fleet.records(), fleet.ranges).where("not is_clock").orderBy("record_id").collect()
+    found = [(None if r.value is None or r.value != r.value else r.value, r.n_elements) for r in rows]
+    assert found == [
+        (4.5, 2), (3.0, 3), (None, 1), (None, 0), (2.0, 2), (7.0, None), (None, None), (None, None), (None, None), (None, None)
+    ]
+
+
 def test_restated_rows_match_null_keys(spark):
     schema = "a string, b string, value int"
     before = spark.createDataFrame([("x", None, 0), ("x", "y", 1), ("gone", None, 1), ("same", None, 0)], schema)
